@@ -104,3 +104,20 @@ def tip_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_tip_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-window tip percentages averaged per hour, as the statistics chart shows them."""
     return hourly_average(tip_percent(spark, tables_dir))
+
+
+def sort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readable events ranked by (timestamp, log_offset) and written as time-ordered JSON-lines files.
+
+    Each line holds ``log_offset``, ``timestamp``, ``position`` and the ``event`` object.  The
+    files go to a fresh folder under the shared folder; the positions are read back from them.
+    """
+    from fareline.operators.ordered import global_position
+    from fareline.session import new_work_dir
+
+    r = L.readable(_log(spark, tables_dir)).select("log_offset", L.event_time(F.col("doc")).alias("timestamp"), F.col("doc").alias("event"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranked = global_position(r, ["timestamp", "log_offset"], partitions)
+    out = new_work_dir(spark, "sorted-events")
+    ranked.select("log_offset", "timestamp", "position", "event").write.mode("overwrite").json(out)
+    return spark.read.schema("log_offset long, timestamp long, position long").json(out)

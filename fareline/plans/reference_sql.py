@@ -1,0 +1,67 @@
+"""DuckDB SQL that states what some jobs return, over the same tables registered as views.
+
+These are independent statements of the results, used to test the Spark jobs.
+"""
+
+# The cutoff and offset are the trip jobs' constants: 2015-03-03 00:00 at UTC-5, and five hours.
+TRIP_COUNT_SQL = """
+SELECT count(*)::BIGINT AS trips
+FROM trip_records
+WHERE epoch(date_trunc('second', tpep_dropoff_datetime))::BIGINT * 1000 + 18000000 <= 1425358800000
+"""
+
+TRIPS_IN_CUTOFF_SQL = """
+SELECT *,
+       epoch(date_trunc('second', tpep_pickup_datetime))::BIGINT * 1000 + 18000000 AS pickup_ms,
+       epoch(date_trunc('second', tpep_dropoff_datetime))::BIGINT * 1000 + 18000000 AS dropoff_ms
+FROM trip_records
+WHERE epoch(date_trunc('second', tpep_dropoff_datetime))::BIGINT * 1000 + 18000000 <= 1425358800000
+"""
+
+STATS_LATEST_SQL = """
+SELECT window_end, tip_percent, run_id, batch_id, written_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY written_at DESC, run_id DESC, batch_id DESC) AS rn
+  FROM tip_stats_writes
+) WHERE rn = 1
+"""
+
+TIP_PERCENT_SERIES_SQL = """
+WITH cur AS (""" + STATS_LATEST_SQL + """),
+usable AS (
+  SELECT window_end, CASE WHEN tip_percent IS NULL OR isnan(tip_percent) THEN NULL ELSE tip_percent END AS v FROM cur
+)
+SELECT (window_end // 3600000) * 3600000 AS bucket, avg(v) AS tip_percent, count(v)::BIGINT AS windows
+FROM usable GROUP BY 1
+"""
+
+# Recorded lines that are one JSON object with an integer timestamp, in file then line order.
+_COUNTED_LINES = """
+SELECT recording, file_name, line_no, (line::JSON ->> 'timestamp')::BIGINT AS timestamp
+FROM recorded_lines
+WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+  AND json_type(line::JSON, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+"""
+
+REBASE_FIRST_EVENT_SQL = """
+WITH c AS (""" + _COUNTED_LINES + """)
+SELECT recording, arg_min(timestamp, (file_name, line_no)) AS first_timestamp,
+       1796230800000 - 43200000 - arg_min(timestamp, (file_name, line_no)) AS shift_ms
+FROM c GROUP BY recording
+"""
+
+REBASE_PERIOD_ALIGNED_SQL = """
+WITH c AS (""" + _COUNTED_LINES + """),
+f AS (SELECT recording, arg_min(timestamp, (file_name, line_no)) AS first_timestamp FROM c GROUP BY recording)
+SELECT recording, first_timestamp,
+       ((1796230800000 - 43200000) // 86400000 - first_timestamp // 86400000 - 1) * 86400000 AS shift_ms,
+       (1796230800000 - 43200000) - ((1796230800000 - 43200000) // 86400000 - first_timestamp // 86400000 - 1) * 86400000
+         AS start_original
+FROM f
+"""
+
+ORDER_VIOLATIONS_SQL = """
+WITH c AS (""" + _COUNTED_LINES + """),
+p AS (SELECT *, lag(timestamp) OVER (PARTITION BY recording ORDER BY file_name, line_no) AS previous_timestamp FROM c)
+SELECT recording, file_name, line_no, timestamp, previous_timestamp FROM p WHERE timestamp < previous_timestamp
+"""

@@ -105,9 +105,16 @@ def global_position(df: DataFrame, order: Sequence[str], partitions: int, name:
     across partitions; each partition is sorted and numbered locally, and the row counts of
     earlier partitions (one small row per partition) are added.  The result stays range
     partitioned and sorted, ready to be written as ordered files.
+
+    The numbered rows are checkpointed to the shared checkpoint folder, so the partition
+    counts and the rows come from the same materialisation (column pruning would otherwise
+    give the count its own, separately sampled exchange) and the lineage is cut.
     """
+    from fareline.session import shared_dir
+
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *_cols(order)).sortWithinPartitions(*_cols(order))
-    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ranged = ranged.withColumn("__part", F.shiftright(F.col("__mid"), 33)).withColumn(
         "__local", F.col("__mid").bitwiseAND((1 << 33) - 1)
     )

@@ -9,7 +9,7 @@ JSON value: trailing content either breaks the parse, closes the array early or
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space JSON allows around a value.
@@ -42,6 +42,37 @@ def json_object(text: Column) -> Column:
     return F.when(starts_object, exactly_one_json(text))
 
 
+def with_json_object(df: DataFrame, text: str, out: str, when: Column | None = None) -> DataFrame:
+    """Adds ``out``: ``text`` as a VARIANT when it is exactly one JSON object, else NULL.
+
+    Same result as ``json_object`` but the hash and the parse are separate projections, which
+    Catalyst keeps apart because each is used twice, so every record is parsed once.
+    ``when`` restricts parsing to rows where it holds (``out`` is NULL elsewhere).
+    """
+    starts_object = F.regexp_like(F.col(text), F.lit("^" + JSON_SPACE + "\\{"))
+    guard = starts_object if when is None else (when & starts_object)
+    d = df.withColumn("__json_tag", F.when(guard, F.xxhash64(F.col(text))))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), F.col("__json_tag").cast("string"), F.lit("]")))
+    d = d.withColumn("__json_wrapped", F.when(F.col("__json_tag").isNotNull(), wrapped))
+    whole = F.try_variant_get(F.col("__json_wrapped"), "$[1]", "bigint") == F.col("__json_tag")
+    d = d.withColumn(out, F.when(whole, F.variant_get(F.col("__json_wrapped"), "$[0]", "variant")))
+    return d.drop("__json_tag", "__json_wrapped")
+
+
+def keep_present(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is not NULL.
+
+    The filter is expressed as a generator (one row out for a value, none for NULL): a plain
+    ``where`` would be pushed below the projection that computes ``col`` and repeat that
+    (expensive) computation inside the filter.
+    """
+    tmp = "__present_" + col
+    d = df.withColumnRenamed(col, tmp)
+    others = [c for c in d.columns if c != tmp]
+    one = F.when(F.col(tmp).isNotNull(), F.array(F.col(tmp))).otherwise(F.array())
+    return d.select(*others, F.explode(one).alias(col))
+
+
 def kind(value: Column) -> Column:
     """Type name of a VARIANT value (``BIGINT``, ``DECIMAL(p,s)``, ``STRING``, ``OBJECT<...>``, ``VOID``...)."""
     return F.schema_of_variant(value)

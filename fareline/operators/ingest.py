@@ -19,13 +19,15 @@ DEFAULT_ROUTING_FIELD = "remote_addr"
 
 def with_body_elements(posts: DataFrame) -> DataFrame:
     """Adds ``elements`` (array of VARIANT messages) and ``accepted`` (whether the body is ingestible)."""
-    value = J.exactly_one_json(F.col("body"))
+    value = F.col("__value")
     as_array = F.try_variant_get(value, "$", "array<variant>")
     is_object = F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
     elements = F.when(is_object, F.array(value)).when(as_array.isNotNull(), as_array)
     all_objects = F.forall(elements, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
     accepted = elements.isNotNull() & all_objects
-    return posts.withColumn("elements", F.when(accepted, elements)).withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+    d = posts.withColumn("__value", J.exactly_one_json(F.col("body")))
+    d = d.withColumn("elements", F.when(accepted, elements))
+    return d.withColumn("accepted", F.col("elements").isNotNull()).drop("__value")
 
 
 def explode_payloads(posts: DataFrame) -> DataFrame:

@@ -43,12 +43,12 @@ def decoded(log: DataFrame) -> DataFrame:
 
 def with_document(log: DataFrame) -> DataFrame:
     """Adds ``doc``: the payload as a VARIANT object, NULL unless the record is readable."""
-    return decoded(log).withColumn("doc", F.when(F.col("valid"), J.json_object(F.col("text"))))
+    return J.with_json_object(decoded(log), "text", "doc", when=F.col("valid"))
 
 
 def readable(log: DataFrame) -> DataFrame:
     """Only the readable records, with their ``doc``."""
-    return with_document(log).where(F.col("doc").isNotNull())
+    return J.keep_present(with_document(log), "doc")
 
 
 def rejects(log: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def _instant(doc: Column, name: str) -> Column:
 
 def raw_rows(log: DataFrame) -> DataFrame:
     """Log records as raw serving rows (works on batch and streaming DataFrames)."""
-    d = decoded(log).withColumn("doc", J.json_object(F.col("text")))
+    d = J.with_json_object(decoded(log), "text", "doc")
     doc = F.col("doc")
     loc = J.field(doc, "$.location")
     location = F.when(

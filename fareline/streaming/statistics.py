@@ -22,6 +22,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,8 @@ from fareline.streaming.trip_state import DELTA_SCHEMA, trip_delta_stream
 ALLOWED_DISORDER_MS = 1000
 # Records are split into blocks of this many offsets for the running maximum.
 OFFSET_BLOCK = 1 << 20
+# State carried between micro-batches: one "max" row and one "open" row per open window.
+CARRY_SCHEMA = "kind string, max_ts long, window_end long, tip_micros long, total_micros long"
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,15 @@ def ensure_stats_table(spark: SparkSession, path: str) -> None:
 
 
 def _previous_carry(spark: SparkSession, paths: StatsPaths, batch_id: int) -> tuple[int | None, DataFrame | None]:
-    try:
-        carry = spark.read.parquet(paths.carry).where(F.col("batch_id") < batch_id)
-        last = carry.agg(F.max("batch_id")).first()[0]
-    except Exception:
+    """State carried out of the previous micro-batch (ids are consecutive, and every batch that
+    runs writes its state), or nothing for the first batch."""
+    if batch_id == 0:
         return None, None
-    if last is None:
+    try:
+        rows = spark.read.schema(CARRY_SCHEMA).parquet(f"{paths.carry}/batch_id={batch_id - 1}")
+        max_ts = rows.where(F.col("kind") == "max").agg(F.max("max_ts")).first()[0]
+    except AnalysisException:
         return None, None
-    rows = carry.where(F.col("batch_id") == last)
-    max_ts = rows.where(F.col("kind") == "max").agg(F.max("max_ts")).first()[0]
     open_windows = rows.where(F.col("kind") == "open").select("window_end", "tip_micros", "total_micros")
     return max_ts, open_windows
 
@@ -137,7 +140,7 @@ def process_batch(spark: SparkSession, paths: StatsPaths, run_id: int, batch: Da
     )
     if new_max is not None:
         carry = carry.where(F.col("window_end") - 1 > F.lit(new_max - ALLOWED_DISORDER_MS))
-    head = spark.createDataFrame([("max", new_max, None, None, None)], "kind string, max_ts long, window_end long, tip_micros long, total_micros long")
+    head = spark.createDataFrame([("max", new_max, None, None, None)], CARRY_SCHEMA)
     head.unionByName(carry).coalesce(1).write.mode("overwrite").parquet(f"{paths.carry}/batch_id={batch_id}")
 
 

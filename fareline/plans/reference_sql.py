@@ -65,3 +65,46 @@ WITH c AS (""" + _COUNTED_LINES + """),
 p AS (SELECT *, lag(timestamp) OVER (PARTITION BY recording ORDER BY file_name, line_no) AS previous_timestamp FROM c)
 SELECT recording, file_name, line_no, timestamp, previous_timestamp FROM p WHERE timestamp < previous_timestamp
 """
+
+# Lines that are one JSON object, numbered per recording in file then line order.
+_OBJECT_LINES = """
+SELECT recording, file_name, line_no, line::JSON AS doc
+FROM recorded_lines
+WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+"""
+
+FIRST_N_EVENTS_SQL = """
+WITH k AS (""" + _OBJECT_LINES + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY recording ORDER BY file_name, line_no) AS rn FROM k)
+SELECT recording, file_name, line_no,
+       CASE WHEN json_type(doc, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN (doc ->> 'timestamp')::BIGINT END AS timestamp,
+       CASE WHEN json_type(doc, '$.trip_id') = 'VARCHAR' THEN doc ->> 'trip_id' END AS trip_id
+FROM r WHERE rn <= 1000
+"""
+
+SEEK_FROM_TIME_SQL = """
+WITH c AS (""" + _COUNTED_LINES + """),
+f AS (SELECT recording, arg_min(timestamp, (file_name, line_no)) AS first_timestamp FROM c GROUP BY recording),
+s AS (SELECT recording, ((1796230800000 - 43200000) // 86400000 - first_timestamp // 86400000 - 1) * 86400000 AS shift_ms FROM f),
+st AS (
+  SELECT c.recording, min((c.file_name, c.line_no)) FILTER (WHERE c.timestamp + s.shift_ms >= 1796230800000 - 43200000) AS start
+  FROM c JOIN s USING (recording) GROUP BY c.recording
+)
+SELECT st.recording, st.start[1] AS file_name, st.start[2] AS line_no,
+       count(*) FILTER (WHERE st.start IS NULL OR (c.file_name, c.line_no) < st.start)::BIGINT AS skipped,
+       count(*) FILTER (WHERE st.start IS NOT NULL AND (c.file_name, c.line_no) >= st.start)::BIGINT AS emitted
+FROM st JOIN c USING (recording)
+GROUP BY st.recording, st.start
+"""
+
+# A body is ingestible when it is one JSON object, or an array whose elements are all objects.
+PAYLOAD_REJECTS_SQL = """
+SELECT post_id, received_at, remote_addr, body
+FROM gateway_posts
+WHERE NOT (CASE
+  WHEN NOT json_valid(body) THEN false
+  WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN true
+  WHEN json_type(TRY_CAST(body AS JSON)) = 'ARRAY' THEN coalesce(
+    list_bool_and(list_transform(json_extract(TRY_CAST(body AS JSON), '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
+  ELSE false END)
+"""

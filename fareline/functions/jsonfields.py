@@ -118,8 +118,3 @@ def strict_number_field(doc: Column, path: str) -> Column:
 def json_text(value: Column) -> Column:
     """JSON text of a VARIANT value; a missing value gives the text ``null``."""
     return F.coalesce(F.to_json(value), F.lit("null"))
-
-
-def as_variant(col: Column) -> Column:
-    """A scalar column as a VARIANT value."""
-    return col.cast("variant")

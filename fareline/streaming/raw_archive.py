@@ -87,11 +87,16 @@ def ensure_raw_table(spark: SparkSession, path: str) -> None:
 
 
 def start_raw_archive(
-    spark: SparkSession, log_path: str, table_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    log_path: str,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    rebalance: int | None = None,
 ) -> StreamingQuery:
     """Start copying the log at ``log_path`` into the raw table at ``table_path`` (append only)."""
     ensure_raw_table(spark, table_path)
-    rows = raw_rows(read_log_stream(spark, log_path)).withColumn("event_date", F.to_date("timestamp"))
+    rows = raw_rows(read_log_stream(spark, log_path, rebalance=rebalance)).withColumn("event_date", F.to_date("timestamp"))
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.sources.event_log import EVENT_LOG_SCHEMA
 
 
-def read_log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None, rebalance: int | None = None
+) -> DataFrame:
     """A streaming DataFrame over event-log files.
 
     ``log_path`` is a folder the log's files land in, or one Parquet file.  New files become
     new micro-batches; files are taken in modification-time order, so each append should be
     written as whole files.  Within a micro-batch the jobs order records by ``log_offset``.
+    ``rebalance`` optionally spreads each micro-batch evenly over that many partitions right
+    after the source (useful when a few large files arrive at once).
     """
     reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if log_path.endswith(".parquet"):
         folder, name = os.path.split(log_path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(log_path)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(log_path)
+    return stream.repartition(rebalance) if rebalance else stream

@@ -151,6 +151,7 @@ def start_tip_statistics(
     event_filter: Column | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    rebalance: int | None = None,
 ) -> StreamingQuery:
     """Start the statistics stream over the log at ``log_path``, keeping its state under ``work_dir``.
 
@@ -161,7 +162,7 @@ def start_tip_statistics(
     paths = StatsPaths(work_dir)
     ensure_stats_table(spark, paths.stats)
     run_id = int(time.time() * 1000)
-    records = metered_records(read_log_stream(spark, log_path, max_files_per_trigger), event_filter)
+    records = metered_records(read_log_stream(spark, log_path, max_files_per_trigger, rebalance), event_filter)
     deltas = trip_delta_stream(records)
     writer = deltas.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(
         lambda batch, batch_id: process_batch(spark, paths, run_id, batch, batch_id)

@@ -17,6 +17,19 @@ EVENT_TYPES_SHOWN = 5
 HEATMAP_PRECISION = 7
 
 
+def between_times(readable_log: DataFrame, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """Readable events whose ``timestamp`` lies in [start_ms, end_ms); either bound may be left open.
+
+    The dashboards apply a time range like this before any of their queries.
+    """
+    ts = event_time(F.col("doc"))
+    if start_ms is not None:
+        readable_log = readable_log.where(ts >= F.lit(start_ms))
+    if end_ms is not None:
+        readable_log = readable_log.where(ts < F.lit(end_ms))
+    return readable_log
+
+
 def event_counts(readable_log: DataFrame, shown: int = EVENT_TYPES_SHOWN) -> DataFrame:
     """Events per ``event_type`` (exact text), the first ``shown`` types in ascending code-point order."""
     typed = readable_log.select(J.text_field(F.col("doc"), "$.event_type").alias("event_type"))

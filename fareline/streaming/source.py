@@ -29,3 +29,8 @@ def read_log_stream(
     else:
         stream = reader.parquet(log_path)
     return stream.repartition(rebalance) if rebalance else stream
+
+
+def start_console(stream: DataFrame, rows_per_batch: int = 20):
+    """Echo a stream to the console (each micro-batch's first rows), for watching a job run."""
+    return stream.writeStream.format("console").option("numRows", rows_per_batch).option("truncate", "false").start()

@@ -100,3 +100,8 @@ def test_typed_events_reads_missing_numbers_as_zero(spark):
     assert (row.timestamp, row.tip_amount, row.total_amount, row.location) == (0, 0.25, 1.0, None)
     row = r.where(F.col("log_offset") == 12).first()
     assert row.total_amount == 12.0
+
+
+def test_dashboard_time_range(spark):
+    r = dashboards.between_times(L.readable(log_frame(spark, PAYLOADS)), 10000, 40000)
+    assert sorted(x.log_offset for x in dashboards.latest_events(r).collect()) == [6, 9, 12, 15, 27, 39]

@@ -7,6 +7,11 @@ hour of event time, or a range of line numbers).  Rows are windowed per ``(key,
 a small per-block summary carries what a block needs from the blocks before it, and is
 joined back on ``(key, block)``.  The summary has one row per non-empty block, so its size
 is bounded by the block layout rather than by how hot a key is.
+
+The rows are read twice (windowed, and summarised).  Column pruning gives the two reads
+different exchanges, so Spark would compute the input twice; with ``materialize`` (the
+default) the input is checkpointed once to the shared folder first, which also cuts its
+lineage.  Pass ``materialize=False`` when the input is itself a cheap table read.
 """
 
 from __future__ import annotations
@@ -21,6 +26,16 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _with_block(df: DataFrame, block: Column, materialize: bool) -> DataFrame:
+    d = df.withColumn("__block", block)
+    if not materialize:
+        return d
+    from fareline.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return d.checkpoint(eager=True)
+
+
 def previous_values(
     df: DataFrame,
     keys: Sequence[str],
@@ -28,13 +43,14 @@ def previous_values(
     block: Column,
     values: Sequence[str],
     prefix: str = "prev_",
+    materialize: bool = True,
 ) -> DataFrame:
     """Adds ``prev_<v>`` for each value: the value on the previous row of the same key in ``order``.
 
     NULL on a key's first row.  ``order`` must be unique within a key.
     """
     blk = "__block"
-    d = df.withColumn(blk, block)
+    d = _with_block(df, block, materialize)
     part = [*keys, blk]
     w = Window.partitionBy(*part).orderBy(*_cols(order))
     for v in values:
@@ -59,10 +75,11 @@ def ordinal(
     order: Sequence[str],
     block: Column,
     name: str = "ordinal",
+    materialize: bool = True,
 ) -> DataFrame:
     """Adds ``name``: the 0-based position of each row within its key in ``order``."""
     blk = "__block"
-    d = df.withColumn(blk, block)
+    d = _with_block(df, block, materialize)
     part = [*keys, blk]
     w = Window.partitionBy(*part).orderBy(*_cols(order))
     d = d.withColumn("__local", F.row_number().over(w) - 1)
@@ -79,6 +96,7 @@ def prior_maximum(
     value: str,
     block: Column,
     name: str = "prior_max",
+    materialize: bool = True,
 ) -> DataFrame:
     """Adds ``name``: the largest ``value`` over all rows strictly earlier in ``order`` (NULL for the first).
 
@@ -87,7 +105,7 @@ def prior_maximum(
     back, so no task ever holds more than one block.
     """
     blk = "__block"
-    d = df.withColumn(blk, block)
+    d = _with_block(df, block, materialize)
     w = Window.partitionBy(blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__inside", F.max(value).over(w))
     # One summary row per block; the running maximum over them is a small, single-partition window.

@@ -96,7 +96,8 @@ def _previous_carry(spark: SparkSession, paths: StatsPaths, batch_id: int) -> tu
 
 
 def _late_flag(d: DataFrame, carried_max: int | None) -> DataFrame:
-    d = prior_maximum(d, "log_offset", "timestamp", F.floor(F.col("log_offset") / F.lit(OFFSET_BLOCK)), "__prior")
+    # The batch's increments were just written and are read back cheaply, so no checkpoint here.
+    d = prior_maximum(d, "log_offset", "timestamp", F.floor(F.col("log_offset") / F.lit(OFFSET_BLOCK)), "__prior", materialize=False)
     seen = F.greatest(F.col("__prior"), F.lit(carried_max).cast("long")) if carried_max is not None else F.col("__prior")
     d = d.withColumn("watermark", seen - F.lit(ALLOWED_DISORDER_MS)).drop("__prior")
     d = d.withColumn("window_end", window_end(F.col("timestamp"), STATS_WINDOW_MS))

@@ -65,3 +65,21 @@ def test_raw_rows_typing(spark):
     assert rows[0].passenger_count == 3 and rows[0].remote_addr == "192.0.2.9" and rows[0].location.lat == 1.5
     assert rows[1].passenger_count is None and rows[1].total_amount == 7.5 and rows[1].timestamp is not None
     assert rows[2].raw == '{"trip_id":' and rows[2].trip_id is None
+
+
+def test_raw_archive_restart_keeps_each_record_once(spark, scratch):
+    from fareline.streaming.raw_archive import read_raw_table, start_raw_archive
+
+    log_dir, table, ckpt = (os.path.join(scratch, n) for n in ("log", "raw", "ckpt"))
+    first = [event("a", 1000 * i, 0.0, 1.0 * i) for i in range(5)]
+    # A repeated record and a broken payload are archived like any other record.
+    second = [event("a", 9000, 0.0, 9.0), event("a", 9000, 0.0, 9.0), b"\xff{"]
+    log_frame(spark, first).coalesce(1).write.mode("append").parquet(log_dir)
+    start_raw_archive(spark, log_dir, table, ckpt).awaitTermination()
+    time.sleep(1.1)
+    log_frame(spark, second, first_offset=100).coalesce(1).write.mode("append").parquet(log_dir)
+    start_raw_archive(spark, log_dir, table, ckpt).awaitTermination()
+    start_raw_archive(spark, log_dir, table, ckpt).awaitTermination()
+    rows = read_raw_table(spark, table).collect()
+    assert sorted(r.log_offset for r in rows) == [0, 3, 6, 9, 12, 100, 103, 106]
+    assert [r.raw for r in rows if r.log_offset == 106] == ["�{"]

@@ -29,20 +29,29 @@ STATE_SCHEMA = T.StructType([T.StructField("tip_micros", T.LongType()), T.Struct
 
 
 def _trip_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("log_offset", kind="stable")
-    prev_tip, prev_total = state.get if state.exists else (0, 0)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    offsets = rows["log_offset"].to_numpy(dtype=np.int64)
+    order = None
+    if len(offsets) > 1 and not bool((offsets[1:] > offsets[:-1]).all()):
+        order = np.argsort(offsets, kind="stable")
+        offsets = offsets[order]
     tip = rows["tip_micros"].to_numpy(dtype=np.int64)
     total = rows["total_micros"].to_numpy(dtype=np.int64)
-    tip_before = np.concatenate(([prev_tip], tip[:-1])).astype(np.int64)
-    total_before = np.concatenate(([prev_total], total[:-1])).astype(np.int64)
+    ts = rows["timestamp"].to_numpy(dtype=np.int64)
+    if order is not None:
+        tip, total, ts = tip[order], total[order], ts[order]
+    prev_tip, prev_total = state.get if state.exists else (0, 0)
+    tip_delta = np.diff(tip, prepend=np.int64(prev_tip))
+    total_delta = np.diff(total, prepend=np.int64(prev_total))
     state.update((int(tip[-1]), int(total[-1])))
     yield pd.DataFrame(
         {
-            "log_offset": rows["log_offset"].to_numpy(dtype=np.int64),
-            "trip_id": rows["trip_id"].to_numpy(),
-            "timestamp": rows["timestamp"].to_numpy(dtype=np.int64),
-            "tip_delta_micros": tip - tip_before,
-            "total_delta_micros": total - total_before,
+            "log_offset": offsets,
+            "trip_id": np.full(len(offsets), key[0], dtype=object),
+            "timestamp": ts,
+            "tip_delta_micros": tip_delta,
+            "total_delta_micros": total_delta,
         }
     )
 

@@ -23,3 +23,24 @@ def append(messages: DataFrame, path: str, order: Sequence[str], partitions: int
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def as_event_log(messages: DataFrame, order: Sequence[str], segments: int = 8) -> DataFrame:
+    """Keyed-log messages as event-log records, the shape the batch and stream jobs read.
+
+    ``log_offset`` is the 0-based position in ``order`` over the whole append (a global,
+    range-partitioned numbering, see ``operators.ordered.global_position``); ``segment`` is a
+    hash of the routing key modulo ``segments``, so a key's records stay in one segment;
+    ``payload`` is the message as UTF-8 bytes.
+    """
+    from fareline.operators.ordered import global_position
+
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranked = global_position(messages, list(order), partitions, "__position")
+    return ranked.select(
+        (F.col("__position") - 1).alias("log_offset"),
+        F.pmod(F.xxhash64("routing_key"), F.lit(segments)).cast("int").alias("segment"),
+        "routing_key",
+        F.current_timestamp().alias("appended_at"),
+        F.encode(F.col("message"), "UTF-8").alias("payload"),
+    )

@@ -127,3 +127,22 @@ def test_trip_csv_parsing(spark):
     assert not parsed[6].fits and parsed[6].total_amount == 12.3
     assert parsed[7].fits and parsed[7].store_and_fwd_flag == "N" and parsed[7].trip_distance == 1.5
     assert not parsed[8].fits and parsed[8].fare_amount is None
+
+
+def test_ingested_messages_feed_the_delta_jobs(spark):
+    from fareline.operators.deltas import trip_deltas
+    from fareline.sinks.keyed_log import as_event_log
+    from fareline.sources.event_log import metered_records
+
+    bodies = [
+        json.dumps([{"trip_id": "t", "timestamp": 1000, "tip_amount": 0, "total_amount": 0},
+                    {"trip_id": "t", "timestamp": 2000, "tip_amount": 1, "total_amount": 5}]),
+        json.dumps({"trip_id": "t", "timestamp": 3000, "tip_amount": 2, "total_amount": 9, "remote_addr": "stale"}),
+        "{bad",
+    ]
+    messages = I.ingest(_posts(spark, bodies))
+    log = as_event_log(messages, ["post_id", "position"])
+    rows = log.orderBy("log_offset").collect()
+    assert [r.log_offset for r in rows] == [0, 1, 2] and len({r.segment for r in rows}) == 1
+    deltas = {r.log_offset: (r.tip_delta_micros, r.total_delta_micros) for r in trip_deltas(metered_records(log)).collect()}
+    assert deltas == {0: (0, 0), 1: (1_000_000, 5_000_000), 2: (1_000_000, 4_000_000)}

@@ -108,3 +108,31 @@ WHERE NOT (CASE
     list_bool_and(list_transform(json_extract(TRY_CAST(body AS JSON), '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
   ELSE false END)
 """
+
+# Every field typed strictly: integers only for bigint columns, any number for doubles, strings for text.
+SCAN_RECORDED_EVENTS_SQL = """
+WITH k AS (""" + _OBJECT_LINES + """)
+SELECT recording, file_name, line_no,
+  CASE WHEN json_type(doc, '$.event_type') = 'VARCHAR' THEN doc ->> 'event_type' END AS event_type,
+  CASE WHEN json_type(doc, '$.trip_id') = 'VARCHAR' THEN doc ->> 'trip_id' END AS trip_id,
+  CASE WHEN json_type(doc, '$.trip_fraction') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'trip_fraction')::DOUBLE END AS trip_fraction,
+  CASE WHEN json_type(doc, '$.trip_duration_minutes') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'trip_duration_minutes')::DOUBLE END AS trip_duration_minutes,
+  CASE WHEN json_type(doc, '$.VendorID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'VendorID' AS BIGINT) END AS VendorID,
+  CASE WHEN json_type(doc, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'timestamp' AS BIGINT) END AS timestamp,
+  CASE WHEN json_type(doc, '$.passenger_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'passenger_count' AS BIGINT) END AS passenger_count,
+  CASE WHEN json_type(doc, '$.trip_distance') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'trip_distance')::DOUBLE END AS trip_distance,
+  CASE WHEN json_type(doc, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'lat')::DOUBLE END AS lat,
+  CASE WHEN json_type(doc, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'lon')::DOUBLE END AS lon,
+  CASE WHEN json_type(doc, '$.RateCodeID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'RateCodeID' AS BIGINT) END AS RateCodeID,
+  CASE WHEN json_type(doc, '$.store_and_fwd_flag') = 'VARCHAR' THEN doc ->> 'store_and_fwd_flag' END AS store_and_fwd_flag,
+  CASE WHEN json_type(doc, '$.payment_type') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'payment_type' AS BIGINT) END AS payment_type,
+  CASE WHEN json_type(doc, '$.fare_amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'fare_amount')::DOUBLE END AS fare_amount,
+  CASE WHEN json_type(doc, '$.extra') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'extra')::DOUBLE END AS extra,
+  CASE WHEN json_type(doc, '$.mta_tax') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'mta_tax')::DOUBLE END AS mta_tax,
+  CASE WHEN json_type(doc, '$.tip_amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'tip_amount')::DOUBLE END AS tip_amount,
+  CASE WHEN json_type(doc, '$.tolls_amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'tolls_amount')::DOUBLE END AS tolls_amount,
+  CASE WHEN json_type(doc, '$.improvement_surcharge') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'improvement_surcharge')::DOUBLE END AS improvement_surcharge,
+  CASE WHEN json_type(doc, '$.total_amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> 'total_amount')::DOUBLE END AS total_amount,
+  CASE WHEN json_type(doc, '$.timestamp_str') = 'VARCHAR' THEN doc ->> 'timestamp_str' END AS timestamp_str
+FROM k
+"""

@@ -136,3 +136,41 @@ SELECT recording, file_name, line_no,
   CASE WHEN json_type(doc, '$.timestamp_str') = 'VARCHAR' THEN doc ->> 'timestamp_str' END AS timestamp_str
 FROM k
 """
+
+# CSV data lines that do not fit the 19-column trip schema.  Line 1 of a file, and any line equal
+# to it, is a header; a leading byte-order mark and one trailing carriage return are ignored.
+TRIP_CSV_REJECTS_SQL = """
+WITH c AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS clean
+  FROM trip_csv_lines
+),
+h AS (SELECT file_name, clean AS header FROM c WHERE line_no = 1),
+d AS (
+  SELECT c.file_name, c.line_no, c.line,
+         list_transform(string_split(c.clean, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS f
+  FROM c LEFT JOIN h USING (file_name)
+  WHERE c.line_no <> 1 AND c.clean <> '' AND (h.header IS NULL OR c.clean <> h.header)
+)
+SELECT file_name, line_no, line FROM d
+WHERE len(f) <> 19 OR NOT (
+  (trim(f[1]) = '' OR (regexp_full_match(trim(f[1]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[1]) AS INTEGER) IS NOT NULL))
+  AND (trim(f[2]) = '' OR (regexp_full_match(trim(f[2]), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND TRY_STRPTIME(trim(f[2]), '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+  AND (trim(f[3]) = '' OR (regexp_full_match(trim(f[3]), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND TRY_STRPTIME(trim(f[3]), '%Y-%m-%d %H:%M:%S') IS NOT NULL))
+  AND (trim(f[4]) = '' OR (regexp_full_match(trim(f[4]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[4]) AS INTEGER) IS NOT NULL))
+  AND (trim(f[5]) = '' OR regexp_full_match(trim(f[5]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[6]) = '' OR regexp_full_match(trim(f[6]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[7]) = '' OR regexp_full_match(trim(f[7]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[8]) = '' OR (regexp_full_match(trim(f[8]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[8]) AS INTEGER) IS NOT NULL))
+  AND (trim(f[10]) = '' OR regexp_full_match(trim(f[10]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[11]) = '' OR regexp_full_match(trim(f[11]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[12]) = '' OR (regexp_full_match(trim(f[12]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[12]) AS INTEGER) IS NOT NULL))
+  AND (trim(f[13]) = '' OR regexp_full_match(trim(f[13]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[14]) = '' OR regexp_full_match(trim(f[14]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[15]) = '' OR regexp_full_match(trim(f[15]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[16]) = '' OR regexp_full_match(trim(f[16]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[17]) = '' OR regexp_full_match(trim(f[17]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[18]) = '' OR regexp_full_match(trim(f[18]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+  AND (trim(f[19]) = '' OR regexp_full_match(trim(f[19]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+)
+"""

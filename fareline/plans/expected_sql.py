@@ -174,3 +174,58 @@ WHERE len(f) <> 19 OR NOT (
   AND (trim(f[19]) = '' OR regexp_full_match(trim(f[19]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
 )
 """
+
+# CSV data lines as typed trips: a field that is empty or not a valid literal of its column is NULL.
+SCAN_TRIPS_CSV_SQL = """
+WITH c AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS clean
+  FROM trip_csv_lines
+),
+h AS (SELECT file_name, clean AS header FROM c WHERE line_no = 1),
+d AS (
+  SELECT c.file_name, c.line_no, c.line,
+         list_transform(string_split(c.clean, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS f
+  FROM c LEFT JOIN h USING (file_name)
+  WHERE c.line_no <> 1 AND c.clean <> '' AND (h.header IS NULL OR c.clean <> h.header)
+)
+SELECT file_name, line_no,
+  CASE WHEN regexp_full_match(trim(f[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[1]) AS INTEGER) END AS VendorID,
+  CASE WHEN regexp_full_match(trim(f[2]), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_STRPTIME(trim(f[2]), '%Y-%m-%d %H:%M:%S') END AS tpep_pickup_datetime,
+  CASE WHEN regexp_full_match(trim(f[3]), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_STRPTIME(trim(f[3]), '%Y-%m-%d %H:%M:%S') END AS tpep_dropoff_datetime,
+  CASE WHEN regexp_full_match(trim(f[4]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[4]) AS INTEGER) END AS passenger_count,
+  CASE WHEN regexp_full_match(trim(f[5]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[5]) AS DOUBLE) END AS trip_distance,
+  CASE WHEN regexp_full_match(trim(f[6]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[6]) AS DOUBLE) END AS pickup_longitude,
+  CASE WHEN regexp_full_match(trim(f[7]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[7]) AS DOUBLE) END AS pickup_latitude,
+  CASE WHEN regexp_full_match(trim(f[8]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[8]) AS INTEGER) END AS RateCodeID,
+  CASE WHEN trim(f[9]) <> '' THEN trim(f[9]) END AS store_and_fwd_flag,
+  CASE WHEN regexp_full_match(trim(f[10]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[10]) AS DOUBLE) END AS dropoff_longitude,
+  CASE WHEN regexp_full_match(trim(f[11]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[11]) AS DOUBLE) END AS dropoff_latitude,
+  CASE WHEN regexp_full_match(trim(f[12]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[12]) AS INTEGER) END AS payment_type,
+  CASE WHEN regexp_full_match(trim(f[13]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[13]) AS DOUBLE) END AS fare_amount,
+  CASE WHEN regexp_full_match(trim(f[14]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[14]) AS DOUBLE) END AS extra,
+  CASE WHEN regexp_full_match(trim(f[15]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[15]) AS DOUBLE) END AS mta_tax,
+  CASE WHEN regexp_full_match(trim(f[16]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[16]) AS DOUBLE) END AS tip_amount,
+  CASE WHEN regexp_full_match(trim(f[17]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[17]) AS DOUBLE) END AS tolls_amount,
+  CASE WHEN regexp_full_match(trim(f[18]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[18]) AS DOUBLE) END AS improvement_surcharge,
+  CASE WHEN regexp_full_match(trim(f[19]), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(f[19]) AS DOUBLE) END AS total_amount
+FROM d
+"""
+
+# Routing keys when keying on trip_id: the JSON text of the field, "null" when missing.
+ROUTING_KEY_BY_TRIP_SQL = """
+WITH p AS (
+  SELECT post_id, CASE WHEN json_valid(body) THEN TRY_CAST(body AS JSON) END AS j FROM gateway_posts
+),
+e AS (
+  SELECT post_id,
+         CASE WHEN json_type(j) = 'OBJECT' THEN [j] WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[*]') END AS els
+  FROM p WHERE j IS NOT NULL
+),
+accepted AS (
+  SELECT * FROM e
+  WHERE els IS NOT NULL AND coalesce(list_bool_and(list_transform(els, lambda x: json_type(x) = 'OBJECT')), true)
+)
+SELECT post_id, (t.i - 1)::INTEGER AS position, coalesce(json_extract(els[t.i], '$.trip_id')::VARCHAR, 'null') AS routing_key
+FROM accepted, range(1, len(els) + 1) AS t(i)
+"""

@@ -229,3 +229,94 @@ accepted AS (
 SELECT post_id, (t.i - 1)::INTEGER AS position, coalesce(json_extract(els[t.i], '$.trip_id')::VARCHAR, 'null') AS routing_key
 FROM accepted, range(1, len(els) + 1) AS t(i)
 """
+
+# Event-log records as text (NULL when the bytes are not valid UTF-8) and the readable ones as JSON.
+_LOG_TEXT = """
+SELECT log_offset, try(decode(payload)) AS text FROM event_log
+"""
+_READABLE_LOG = """
+SELECT log_offset, TRY_CAST(text AS JSON) AS doc FROM (""" + _LOG_TEXT + """)
+WHERE text IS NOT NULL AND json_valid(text) AND json_type(TRY_CAST(text AS JSON)) = 'OBJECT'
+"""
+
+
+def _lenient_number(path: str, sql_type: str) -> str:
+    """A JSON number, or a number written as text, cast to ``sql_type``; NULL otherwise."""
+    return (
+        f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
+        f"THEN TRY_CAST(json_extract_string(doc, '{path}') AS {sql_type}) END"
+    )
+
+
+def _text(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN json_extract_string(doc, '{path}') END"
+
+
+def _strict_number(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract_string(doc, '{path}')::DOUBLE END"
+
+
+_EVENT_TIME = "coalesce(" + _lenient_number("$.timestamp", "BIGINT") + ", 0)"
+
+EVENT_LOG_REJECTS_SQL = """
+SELECT log_offset, CASE WHEN text IS NULL THEN 'encoding' ELSE 'syntax' END AS reason
+FROM (""" + _LOG_TEXT + """)
+WHERE text IS NULL OR NOT (json_valid(text) AND coalesce(json_type(TRY_CAST(text AS JSON)) = 'OBJECT', false))
+"""
+
+EVENT_COUNTS_SQL = """
+SELECT event_type, count(*)::BIGINT AS events
+FROM (SELECT """ + _text("$.event_type") + """ AS event_type FROM (""" + _READABLE_LOG + """))
+WHERE event_type IS NOT NULL
+GROUP BY event_type ORDER BY event_type LIMIT 5
+"""
+
+DROPOFF_EVENTS_SQL = """
+SELECT log_offset, """ + _text("$.trip_id") + """ AS trip_id, """ + _EVENT_TIME + """ AS timestamp
+FROM (""" + _READABLE_LOG + """)
+WHERE """ + _text("$.event_type") + """ = 'dropoff'
+"""
+
+LATEST_EVENTS_SQL = """
+SELECT log_offset, """ + _EVENT_TIME + """ AS timestamp, """ + _text("$.event_type") + """ AS event_type,
+       """ + _text("$.trip_id") + """ AS trip_id, """ + _strict_number("$.location.lat") + """ AS lat,
+       """ + _strict_number("$.location.lon") + """ AS lon
+FROM (""" + _READABLE_LOG + """)
+ORDER BY timestamp DESC, log_offset DESC LIMIT 500
+"""
+
+# Per-trip increments of running tip and total, in whole millionths, ordered by time then offset.
+_DELTA_MICROS = """
+WITH k AS (
+  SELECT log_offset, """ + _text("$.trip_id") + """ AS trip_id, """ + _EVENT_TIME + """ AS timestamp,
+         round(coalesce(""" + _lenient_number("$.tip_amount", "DOUBLE") + """, 0) * 1000000)::BIGINT AS tip_m,
+         round(coalesce(""" + _lenient_number("$.total_amount", "DOUBLE") + """, 0) * 1000000)::BIGINT AS total_m
+  FROM (""" + _READABLE_LOG + """)
+)
+SELECT log_offset, trip_id, timestamp,
+       tip_m - coalesce(lag(tip_m) OVER w, 0) AS tip_d,
+       total_m - coalesce(lag(total_m) OVER w, 0) AS total_d
+FROM k WHERE trip_id IS NOT NULL
+WINDOW w AS (PARTITION BY trip_id ORDER BY timestamp, log_offset)
+"""
+
+TRIP_DELTAS_SQL = """
+SELECT log_offset, trip_id, timestamp, tip_d::DOUBLE / 1000000.0::DOUBLE AS tip_delta,
+       total_d::DOUBLE / 1000000.0::DOUBLE AS total_delta
+FROM (""" + _DELTA_MICROS + """)
+"""
+
+_WINDOW_MICROS = """
+SELECT (timestamp // 15000 + 1) * 15000 AS timestamp, sum(tip_d) AS t, sum(total_d) AS s
+FROM (""" + _DELTA_MICROS + """) GROUP BY 1
+"""
+
+WINDOW_DELTA_SUMS_SQL = """
+SELECT timestamp, t::DOUBLE / 1000000.0::DOUBLE AS tip_sum, s::DOUBLE / 1000000.0::DOUBLE AS total_sum
+FROM (""" + _WINDOW_MICROS + """)
+"""
+
+TIP_PERCENT_SQL = """
+SELECT timestamp, CASE WHEN s - t <> 0 THEN 100.0::DOUBLE * t::DOUBLE / (s - t)::DOUBLE END AS tip_percent
+FROM (""" + _WINDOW_MICROS + """)
+"""

@@ -320,3 +320,46 @@ TIP_PERCENT_SQL = """
 SELECT timestamp, CASE WHEN s - t <> 0 THEN 100.0::DOUBLE * t::DOUBLE / (s - t)::DOUBLE END AS tip_percent
 FROM (""" + _WINDOW_MICROS + """)
 """
+
+# The statistics stream's rules over the whole log in offset order: increments per trip in arrival
+# order, the watermark (largest earlier timestamp minus one second) and whether a record's window
+# had already closed.
+_STREAM_RECORDS = """
+WITH k AS (
+  SELECT log_offset, """ + _text("$.trip_id") + """ AS trip_id, """ + _EVENT_TIME + """ AS timestamp,
+         round(coalesce(""" + _lenient_number("$.tip_amount", "DOUBLE") + """, 0) * 1000000)::BIGINT AS tip_m,
+         round(coalesce(""" + _lenient_number("$.total_amount", "DOUBLE") + """, 0) * 1000000)::BIGINT AS total_m
+  FROM (""" + _READABLE_LOG + """)
+),
+d AS (
+  SELECT log_offset, trip_id, timestamp,
+         tip_m - coalesce(lag(tip_m) OVER w, 0) AS tip_d,
+         total_m - coalesce(lag(total_m) OVER w, 0) AS total_d,
+         max(timestamp) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS watermark
+  FROM k WHERE trip_id IS NOT NULL
+  WINDOW w AS (PARTITION BY trip_id ORDER BY log_offset)
+)
+SELECT *, (timestamp // 15000 + 1) * 15000 AS window_end,
+       coalesce((timestamp // 15000 + 1) * 15000 - 1 <= watermark, false) AS late
+FROM d
+"""
+
+STREAM_TRIP_DELTAS_SQL = """
+SELECT log_offset, trip_id, timestamp, tip_d::DOUBLE / 1000000.0::DOUBLE AS tip_delta,
+       total_d::DOUBLE / 1000000.0::DOUBLE AS total_delta
+FROM (""" + _STREAM_RECORDS + """)
+"""
+
+STREAM_LATE_DATA_SQL = """
+SELECT log_offset, trip_id, timestamp, tip_d::DOUBLE / 1000000.0::DOUBLE AS tip_delta,
+       total_d::DOUBLE / 1000000.0::DOUBLE AS total_delta, watermark
+FROM (""" + _STREAM_RECORDS + """) WHERE late
+"""
+
+STREAM_TIP_STATISTICS_SQL = """
+SELECT window_end AS timestamp,
+       CASE WHEN sum(total_d) - sum(tip_d) <> 0
+            THEN 100.0::DOUBLE * sum(tip_d)::DOUBLE / (sum(total_d) - sum(tip_d))::DOUBLE END AS tip_percent
+FROM (""" + _STREAM_RECORDS + """) WHERE NOT late
+GROUP BY window_end
+"""

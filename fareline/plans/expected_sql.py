@@ -363,3 +363,15 @@ SELECT window_end AS timestamp,
 FROM (""" + _STREAM_RECORDS + """) WHERE NOT late
 GROUP BY window_end
 """
+
+SORT_EVENTS_SQL = """
+SELECT log_offset, timestamp, row_number() OVER (ORDER BY timestamp, log_offset) AS position
+FROM (SELECT log_offset, """ + _EVENT_TIME + """ AS timestamp FROM (""" + _READABLE_LOG + """))
+"""
+
+RECORDED_SKIPS_SQL = """
+SELECT recording,
+       count(*) FILTER (WHERE NOT coalesce(json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT', false))::BIGINT
+         AS skipped
+FROM recorded_lines GROUP BY recording
+"""

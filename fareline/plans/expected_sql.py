@@ -375,3 +375,42 @@ SELECT recording,
          AS skipped
 FROM recorded_lines GROUP BY recording
 """
+
+
+def _cell(value: str, low: float, span: float, bits: int) -> str:
+    """SQL for a coordinate's geohash cell index: floor on the grid, corrected against the exact edges."""
+    width = span / (1 << bits)
+    guess = f"floor(({value} - ({low})) / {width!r})::BIGINT"
+    fixed = (
+        f"({guess} + CASE WHEN ({low}) + ({guess} + 1) * {width!r} <= {value} THEN 1 ELSE 0 END"
+        f" - CASE WHEN ({low}) + {guess} * {width!r} > {value} THEN 1 ELSE 0 END)"
+    )
+    return f"least(greatest({fixed}, 0), {(1 << bits) - 1})"
+
+
+# Precision-7 geohash of each readable record's point: 18 longitude and 17 latitude bits,
+# interleaved longitude first, spelled in base 32 (0123456789bcdefghjkmnpqrstuvwxyz).
+GEOHASH_CELLS_SQL = """
+WITH p AS (
+  SELECT log_offset, """ + _strict_number("$.location.lat") + """ AS lat, """ + _strict_number("$.location.lon") + """ AS lon
+  FROM (""" + _READABLE_LOG + """)
+),
+c AS (
+  SELECT log_offset, lat, lon,
+         CASE WHEN lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 THEN """ + _cell("lon", -180.0, 360.0, 18) + """ END AS x,
+         CASE WHEN lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 THEN """ + _cell("lat", -90.0, 180.0, 17) + """ END AS y
+  FROM p
+),
+code AS (
+  SELECT log_offset, lat, lon,
+         list_sum(list_transform(range(35), lambda b: CASE WHEN b % 2 = 0
+             THEN ((x >> (17 - b // 2)) & 1) << (34 - b)
+             ELSE ((y >> (16 - b // 2)) & 1) << (34 - b) END)) AS code
+  FROM c
+)
+SELECT log_offset, lat, lon,
+       CASE WHEN code IS NOT NULL THEN list_aggregate(list_transform(range(7), lambda i:
+           substr('0123456789bcdefghjkmnpqrstuvwxyz', ((code::BIGINT >> (5 * (6 - i))) & 31)::INTEGER + 1, 1)), 'string_agg', '') END
+         AS geohash
+FROM code
+"""

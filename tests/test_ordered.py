@@ -65,3 +65,18 @@ def test_global_position(spark):
     got = {r.off: r.position for r in global_position(_frame(spark, rows), ["t", "off"], 7).collect()}
     want = {off: i + 1 for i, (t, off) in enumerate(sorted((t, off) for _, t, off, _ in rows))}
     assert got == want
+
+
+def test_positioned_rows_write_files_in_order(spark, scratch):
+    import glob
+    import json
+    import os
+
+    rows = _rows(seed=13)
+    out = os.path.join(scratch, "ordered")
+    global_position(_frame(spark, rows), ["t", "off"], 5).select("off", "position").write.json(out)
+    seen = []
+    for path in sorted(glob.glob(os.path.join(out, "part-*"))):
+        with open(path) as f:
+            seen += [json.loads(line)["position"] for line in f]
+    assert seen == list(range(1, len(rows) + 1))

@@ -6,8 +6,9 @@ A phrase is ``width`` consecutive words.  Every word covered by a phrase that al
 Recurring phrases are confirmed in two rounds over batches of documents.  First each phrase is
 represented by the smallest hash among its runs of ``PIECE`` words: equal phrases have equal ones,
 and neighbouring phrases mostly share theirs, so few keys travel.  Then the phrases themselves are
-compared where that key is shared.  Each batch compiles its confirmed phrases into Aho-Corasick
-automata of bounded size and streams its documents through them to locate every occurrence.
+compared where that key is shared.  A confirmed phrase that a batch holds once is thereby located.  Those
+that it holds several times are compiled into Aho-Corasick automata of bounded size, and all documents
+of the batch are streamed through them to locate every occurrence.
 """
 
 from __future__ import annotations
@@ -58,21 +59,37 @@ def _keys(words: Words, starts: np.ndarray, width: int) -> np.ndarray:
     return _least(sequence_hashes(words.hashes, piece), width - piece + 1)[starts] if len(starts) else np.empty(0, np.uint64)
 
 
+def _spelled(words: Words) -> tuple[str, int]:
+    """All words of a batch as one string, each word as the same few characters.
+
+    Nodes of an automaton search their branches one by one, so a small alphabet matters.  Each place
+    in a word has characters of its own, so a match cannot start inside a word.
+    """
+    known, number = np.unique(words.hashes, return_inverse=True)
+    places = next(n for n in range(3, 9) if (255 // n) ** n >= len(known))
+    base = 255 // places
+    letters = np.empty((len(number), places), dtype=np.uint8)
+    for place in range(places):
+        letters[:, place] = number % base + place * base
+        number = number // base
+    return letters.tobytes().decode("latin-1"), places
+
+
 def _locate(words: Words, patterns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence in the batch of the phrases that start at the given words: its start and phrase number."""
-    letters = np.unique(words.hashes, return_inverse=True)[1]
-    found_at, found = [], []
+    text, places = _spelled(words)
+    found = [np.empty((0, 2), np.int64)]
     for a in range(0, len(patterns), PHRASES_PER_AUTOMATON):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, start in enumerate(patterns[a : a + PHRASES_PER_AUTOMATON].tolist(), a):
-            automaton.add_word(tuple(letters[start : start + width].tolist()), number)
+            automaton.add_word(text[start * places : (start + width) * places], number)
         automaton.make_automaton()
         for begin, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             if end - begin >= width:
-                hits = np.array(list(automaton.iter(tuple(letters[begin:end].tolist()))), dtype=np.int64).reshape(-1, 2)
-                found_at.append(hits[:, 0] + (begin - width + 1))
-                found.append(hits[:, 1])
-    return (np.concatenate(found_at), np.concatenate(found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64))
+                hits = np.array(list(automaton.iter(text[begin * places : end * places])), dtype=np.int64).reshape(-1, 2)
+                found.append(np.column_stack((begin + (hits[:, 0] + 1) // places - width, hits[:, 1])))
+    located = np.concatenate(found)
+    return located[:, 0], located[:, 1]
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, batch_bytes: int = recurrence.BATCH_BYTES) -> DataFrame:
@@ -107,14 +124,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, batch_bytes: i
         owner = ids[np.searchsorted(words.first, starts[first], side="right") - 1]
         later = shared.copy()
         later[shared] = earliest[at[shared]] < owner[shared]
-        confirmed = later | (counts > 1)
-        patterns, later = starts[first[confirmed]], later[confirmed]
-        cover = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-        if len(patterns):
+        again = [starts[first[later & (counts == 1)]]]
+        several = counts > 1
+        if several.any():
+            patterns, later = starts[first[several]], later[several]
             found_at, number = _locate(words, patterns, width)
-            again = found_at[later[number] | (found_at != patterns[number])]
-            np.add.at(cover, again, 1)
-            np.add.at(cover, again + width, -1)
+            again.append(found_at[later[number] | (found_at != patterns[number])])
+        again, n = np.concatenate(again), len(words.hashes) + 1
+        cover = np.bincount(again, minlength=n) - np.bincount(again + width, minlength=n)
         gone = np.cumsum(cover)[:-1] > 0
         before = np.concatenate(([0], np.cumsum(gone)))
         removed = before[words.first[1:]] - before[words.first[:-1]]

@@ -96,11 +96,23 @@ def text_field(doc: Column, path: str) -> Column:
 def number_field(doc: Column, path: str, sql_type: str = "double") -> Column:
     """A numeric field read leniently: JSON numbers, and numbers written as JSON text.
 
-    NULL when missing, null, of another JSON type or out of range for ``sql_type``.
+    NULL when missing, null, of another JSON type or out of range for ``sql_type``.  Text that names
+    no finite number is no number; text such as ``"1500.0"`` is one for integer types too.
     """
     value = field(doc, path)
     k = kind(value)
-    return F.when(_is_number_kind(k) | (k == "STRING"), F.try_variant_get(value, "$", sql_type))
+    text = F.try_variant_get(value, "$", "string")
+    if sql_type == "double":
+        number = text.try_cast("double")
+        from_text = F.when(F.abs(number) < F.lit(float("inf")), number)
+    else:
+        from_text = text.try_cast("decimal(38,9)").try_cast(sql_type)
+    return F.when(_is_number_kind(k), F.try_variant_get(value, "$", sql_type)).when(k == "STRING", from_text)
+
+
+def is_object(value: Column) -> Column:
+    """True when a VARIANT value is a JSON object."""
+    return kind(value).startswith("OBJECT")
 
 
 def strict_integer_field(doc: Column, path: str) -> Column:

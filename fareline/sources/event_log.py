@@ -106,15 +106,18 @@ def typed_events(readable_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def micros(value: Column) -> Column:
-    """An amount rounded to the nearest millionth, as a whole number of millionths."""
-    return F.round(value * F.lit(1_000_000)).cast("long")
+    """An amount rounded to the nearest millionth, as a whole number of millionths.
+
+    NULL for amounts of nine trillion or more, which this type cannot hold.
+    """
+    return F.when(F.abs(value) < F.lit(9e12), F.round(value * F.lit(1_000_000)).cast("long"))
 
 
 def metered_records(log: DataFrame, event_filter: Column | None = None) -> DataFrame:
     """Readable records with a string ``trip_id``, reduced to what the delta jobs need.
 
     Columns: ``log_offset, trip_id, timestamp, tip_micros, total_micros`` where the amounts are
-    whole millionths (missing or null reads 0).  ``event_filter`` is a predicate over the
+    whole millionths (missing, null or too large to hold reads 0).  ``event_filter`` is a predicate over the
     typed event columns, applied before any delta is taken.
     """
     doc = F.col("doc")
@@ -125,7 +128,7 @@ def metered_records(log: DataFrame, event_filter: Column | None = None) -> DataF
         "log_offset",
         J.text_field(doc, "$.trip_id").alias("trip_id"),
         event_time(doc).alias("timestamp"),
-        micros(F.coalesce(J.number_field(doc, "$.tip_amount"), F.lit(0.0))).alias("tip_micros"),
-        micros(F.coalesce(J.number_field(doc, "$.total_amount"), F.lit(0.0))).alias("total_micros"),
+        F.coalesce(micros(J.number_field(doc, "$.tip_amount")), F.lit(0)).alias("tip_micros"),
+        F.coalesce(micros(J.number_field(doc, "$.total_amount")), F.lit(0)).alias("total_micros"),
     )
     return out.where(F.col("trip_id").isNotNull())

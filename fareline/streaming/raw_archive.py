@@ -10,6 +10,7 @@ dashboard time ranges prune files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,7 @@ RAW_SCHEMA = T.StructType(
         T.StructField("trip_fraction", T.FloatType()),
     ]
 )
+MOST_MILLIS = (2**63 - 1) // 1000
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
 
@@ -48,7 +50,9 @@ def _float(doc: Column, name: str) -> Column:
 
 
 def _instant(doc: Column, name: str) -> Column:
-    return F.timestamp_millis(J.number_field(doc, f"$.{name}", "bigint")).alias(name)
+    ms = J.number_field(doc, f"$.{name}", "bigint")
+    # Timestamps are held in microseconds, so larger values do not fit the column.
+    return F.when(ms.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(ms)).alias(name)
 
 
 def raw_rows(log: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def raw_rows(log: DataFrame) -> DataFrame:
     doc = F.col("doc")
     loc = J.field(doc, "$.location")
     location = F.when(
-        loc.isNotNull() & ~F.is_variant_null(loc),
+        J.is_object(loc),
         F.struct(J.number_field(doc, "$.location.lat").alias("lat"), J.number_field(doc, "$.location.lon").alias("lon")),
     )
     return d.select(
@@ -81,7 +85,9 @@ def ensure_raw_table(spark: SparkSession, path: str) -> None:
     """Create the raw table with its declared columns if it does not exist yet."""
     try:
         spark.read.parquet(path).limit(0).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         empty = spark.createDataFrame([], RAW_SCHEMA).withColumn("event_date", F.to_date("timestamp"))
         empty.write.mode("append").partitionBy("event_date").parquet(path)
 

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.sources.event_log import EVENT_LOG_SCHEMA
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is one file; asked of the file system it is on, since a folder may have any name."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(place) and system.getFileStatus(place).isFile()
+
+
 def read_log_stream(
     spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None, rebalance: int | None = None
 ) -> DataFrame:
@@ -23,7 +30,7 @@ def read_log_stream(
     reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if log_path.endswith(".parquet"):
+    if _is_file(spark, log_path):
         folder, name = os.path.split(log_path.rstrip("/"))
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

@@ -75,7 +75,9 @@ def ensure_stats_table(spark: SparkSession, path: str) -> None:
     try:
         spark.read.schema(STATS_WRITE_SCHEMA).parquet(path).limit(0).collect()
         exists = True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         exists = False
     if not exists:
         spark.createDataFrame([], STATS_WRITE_SCHEMA).write.mode("append").parquet(path)
@@ -86,11 +88,9 @@ def _previous_carry(spark: SparkSession, paths: StatsPaths, batch_id: int) -> tu
     runs writes its state), or nothing for the first batch."""
     if batch_id == 0:
         return None, None
-    try:
-        rows = spark.read.schema(CARRY_SCHEMA).parquet(f"{paths.carry}/batch_id={batch_id - 1}")
-        max_ts = rows.where(F.col("kind") == "max").agg(F.max("max_ts")).first()[0]
-    except AnalysisException:
-        return None, None
+    # State that cannot be read must stop the job: going on without it would write partial sums.
+    rows = spark.read.schema(CARRY_SCHEMA).parquet(f"{paths.carry}/batch_id={batch_id - 1}")
+    max_ts = rows.where(F.col("kind") == "max").agg(F.max("max_ts")).first()[0]
     open_windows = rows.where(F.col("kind") == "open").select("window_end", "tip_micros", "total_micros")
     return max_ts, open_windows
 

@@ -22,7 +22,7 @@ from fareline.llm.tokens import default_tokenizer, encoder
 
 LENGTH = 1024
 GRAIN = 8
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 20_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 

@@ -32,16 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder, because a machine-local folder is not visible to other executors.
     """
     conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    base = tempfile.mkdtemp(prefix="fareline-")
-    spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fareline-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.geohash import with_geohash
+from fareline.functions.jsonfields import text_field
+from fareline.functions.timeconv import window_end
 from fareline.operators import dashboards
 from fareline.operators.deltas import trip_deltas as _trip_deltas
-from fareline.operators.windows import hourly_average, micros_to_amount, window_sums, windowed_tip_percent
+from fareline.operators.windows import STATS_WINDOW_MS, hourly_average, micros_to_amount, window_sums, windowed_speed, windowed_tip_percent
 from fareline.sources import event_log as L
 from fareline.sources.tables import read_table
 
@@ -106,6 +109,31 @@ def hourly_tip_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_average(tip_percent(spark, tables_dir))
 
 
+def average_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed over all trips per 15 s window: distance gained by the time it took, per hour."""
+    totals = {"distance_micros": "trip_distance", "minutes_micros": "trip_duration_minutes"}
+    records = L.metered_records(_log(spark, tables_dir), totals=totals)
+    return windowed_speed(_trip_deltas(records, values=tuple(totals)))
+
+
+def annotate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trip event with what it added to tip and total, the end of its 15 s window and its geohash cell."""
+    doc = F.col("doc")
+    lat, lon = L.location_point(doc)
+    more = (text_field(doc, "$.event_type").alias("event_type"), lat.alias("lat"), lon.alias("lon"))
+    events = with_geohash(_trip_deltas(L.metered_records(_log(spark, tables_dir), more=more)), "lat", "lon", "cell")
+    return events.select(
+        "log_offset",
+        "trip_id",
+        "event_type",
+        "timestamp",
+        window_end(F.col("timestamp"), STATS_WINDOW_MS).alias("window_end"),
+        "cell",
+        micros_to_amount(F.col("tip_delta_micros")).alias("tip_delta"),
+        micros_to_amount(F.col("total_delta_micros")).alias("total_delta"),
+    )
+
+
 def sort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All readable events ranked by (timestamp, log_offset) and written as time-ordered JSON-lines files.
 

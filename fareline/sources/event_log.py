@@ -113,12 +113,17 @@ def micros(value: Column) -> Column:
     return F.when(F.abs(value) < F.lit(9e12), F.round(value * F.lit(1_000_000)).cast("long"))
 
 
-def metered_records(log: DataFrame, event_filter: Column | None = None) -> DataFrame:
+# Running totals that the tip statistics need: column of whole millionths, event field.
+TIP_TOTALS = {"tip_micros": "tip_amount", "total_micros": "total_amount"}
+
+
+def metered_records(log: DataFrame, event_filter: Column | None = None, totals: dict[str, str] = TIP_TOTALS, more: tuple[Column, ...] = ()) -> DataFrame:
     """Readable records with a string ``trip_id``, reduced to what the delta jobs need.
 
-    Columns: ``log_offset, trip_id, timestamp, tip_micros, total_micros`` where the amounts are
-    whole millionths (missing, null or too large to hold reads 0).  ``event_filter`` is a predicate over the
-    typed event columns, applied before any delta is taken.
+    Columns: ``log_offset, trip_id, timestamp`` and those of ``totals``, by default ``tip_micros,
+    total_micros``, as whole millionths (missing, null or too large to hold reads 0).  ``event_filter`` is a
+    predicate over the typed event columns, applied before any delta is taken.  ``more`` are further
+    columns, as expressions over ``doc``.
     """
     doc = F.col("doc")
     r = readable(log)
@@ -128,7 +133,7 @@ def metered_records(log: DataFrame, event_filter: Column | None = None) -> DataF
         "log_offset",
         J.text_field(doc, "$.trip_id").alias("trip_id"),
         event_time(doc).alias("timestamp"),
-        F.coalesce(micros(J.number_field(doc, "$.tip_amount")), F.lit(0)).alias("tip_micros"),
-        F.coalesce(micros(J.number_field(doc, "$.total_amount")), F.lit(0)).alias("total_micros"),
+        *[F.coalesce(micros(J.number_field(doc, f"$.{name}")), F.lit(0)).alias(column) for column, name in totals.items()],
+        *more,
     )
     return out.where(F.col("trip_id").isNotNull())

@@ -20,9 +20,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     conf = session.sparkContext.getConf()
     if not (conf.get("spark.checkpoint.dir", None) or session.conf.get("spark.checkpoint.dir", None)):
-        folder = tempfile.mkdtemp(prefix="fareline-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fareline-test-"))
     yield session
 
 

@@ -3,7 +3,8 @@
 Each ordering rotates the vectors at random, keeps a few directions, shifts them and places every
 vector on a Hilbert curve; vectors that are near each other mostly lie near each other on one of the
 curves.  A curve is cut into blocks of equal row counts, a query is compared with the blocks around its
-own place, and the best of all curves are reranked by exact cosine.
+own place, and the best of all curves are reranked by exact cosine.  Rows that share one place, such as
+copies of a vector, are dealt over as many blocks as they fill, and a query visits all of these or none.
 
 How wide the window must be depends on the data.  It is measured on a bounded sample against brute
 force.  Where vectors have no structure that a curve could keep, the window grows until one curve
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored
+from fareline.llm.words import mix
 
 CURVES = 4
 DIRECTIONS = 6
@@ -90,6 +92,21 @@ def window_share(sample: np.ndarray, curves: list[Ordering], k: int, recall: flo
     return next((s for s in SHARES if s * len(curves) < 1 and (closest <= s * n / 2).mean() >= recall), 1.0)
 
 
+def _runs(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each block the first and the last block that hold the same place of the curve, mostly itself."""
+    block = np.arange(1, len(edges) + 1)
+    first, last = np.searchsorted(edges, edges, side="left") + 1, np.searchsorted(edges, edges, side="right")
+    return np.concatenate(([0], np.minimum(first, block))), np.concatenate(([0], np.maximum(last, block)))
+
+
+def _without_surplus_copies(held: np.ndarray, most: int) -> np.ndarray:
+    """Row numbers, in order, of the first `most` rows of each distinct vector."""
+    _, same = np.unique(np.ascontiguousarray(held).view(f"V{held.shape[1] * held.itemsize}").ravel(), return_inverse=True)
+    order = np.argsort(same, kind="stable")
+    ranked = same[order]
+    return np.sort(order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < most])
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(column), -1).astype(np.float64)
@@ -131,6 +148,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, seed: int = 1) -
     cuts = [i / blocks for i in range(1, blocks)]
     edges = {r["curve"]: r["edges"] or [] for r in rows.groupBy("curve").agg((F.percentile_approx("key", cuts, 100 * blocks) if cuts else F.array().cast("array<long>")).alias("edges")).collect()}
     edges = {c: np.array(e, dtype=np.int64) for c, e in edges.items()}
+    runs = {c: _runs(e) for c, e in edges.items()}
     reach = blocks if share == 1 else int(np.ceil(share * blocks / 2)) + 1
     parts = asked.count() // QUERIES_PER_TASK + 1
 
@@ -138,9 +156,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, seed: int = 1) -
         def into(batches):
             for batch in batches:
                 c, key = batch.column("curve").to_numpy(), batch.column("key").to_numpy()
+                key = key.astype(np.float64).astype(np.int64)  # percentiles are doubles, so edges are rounded like this
+                ids = batch.column("vec_id").to_numpy()
                 block = np.array([np.searchsorted(edges[i], x, side="right") for i, x in zip(c, key)], dtype=np.int64)
-                low, high = (np.maximum(block - reach, 0), np.minimum(block + reach, blocks - 1)) if queries else (block, block)
-                part = batch.column("vec_id").to_numpy() // 50 % parts if queries else None
+                if queries:
+                    low, high = np.maximum(block - reach, 0), np.minimum(block + reach, blocks - 1)
+                    low = np.array([runs[i][0][b] for i, b in zip(c, low)], dtype=np.int64)
+                    high = np.array([runs[i][1][b] for i, b in zip(c, high)], dtype=np.int64)
+                else:
+                    # A place that several edges name ends in its last block; its rows go to all blocks of the run.
+                    first = np.array([runs[i][0][b] if b and edges[i][b - 1] == x else b for i, b, x in zip(c, block, key)], dtype=np.int64)
+                    low = high = block = first + (mix(ids.view(np.uint64)) % (block - first + 1).astype(np.uint64)).astype(np.int64)
+                part = ids // 50 % parts if queries else None
                 times = high - low + 1 if queries else np.full(len(c), parts)
                 row = np.repeat(np.arange(len(c)), times)
                 step = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
@@ -158,6 +185,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, seed: int = 1) -
         if len(left) and len(right):
             ids, order = right["vec_id"].to_numpy(), np.argsort(right["vec_id"].to_numpy())
             ids, held = ids[order], _matrix(right["embedding"])[order]
+            kept = _without_surplus_copies(held, k + 1)  # one of them may be the query itself
+            ids, held = ids[kept], held[kept]
             unit = held / np.linalg.norm(held, axis=1)[:, None]
             asked_ids, wanted = left["vec_id"].to_numpy(), _matrix(left["embedding"])
             for a in range(0, len(asked_ids), 256):

@@ -1,7 +1,10 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from fareline.llm import nearest as module
 from fareline.llm.nearest import hilbert_keys, nearest, orderings, window_share
 
 
@@ -46,3 +49,26 @@ def test_recall_with_narrow_windows(spark):
     want, got = brute(rows), found(spark, rows)
     hits = sum(len({i for _, i in want[q]} & {i for _, i in got[q]}) for q in want)
     assert hits >= 0.9 * 5 * len(want)
+
+
+def test_copies_are_spread_over_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(1200)]
+    rows = [(i, rows[7][1] if i % 3 == 1 else v) for i, v in rows]
+    largest = []
+    compared = PandasCogroupedOps.applyInArrow
+
+    def watched(pairs, *how):
+        sizes = pairs._gd2._df.groupBy("curve", "block", "part").count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return compared(pairs, *how)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    monkeypatch.setattr(module, "BLOCK_ROWS", 40)
+    for share in (1.0, 1 / 16):
+        monkeypatch.setattr(module, "window_share", lambda *_: share)
+        want, got = brute(rows), found(spark, rows)
+        of_copies = [q for q in want if q % 3 == 1]
+        assert of_copies and all(got[q] == want[q] for q in of_copies)
+        assert share < 1 or got == want
+    assert len(largest) == 2 and max(largest) <= 3 * 40

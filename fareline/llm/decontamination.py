@@ -7,12 +7,14 @@ then verified by the exact similarity of their shingles, weighted by how often e
 
 Only windows that can reach the threshold are fingerprinted.  At 80 percent similarity at most one
 window shingle in nine is not in the item, so of every fourth shingle of the document at least one must
-be; where it stands in the item tells where the window starts.
+be.  Documents with such a shingle are looked up with all of theirs.  Where a shared shingle stands in the
+item tells where the window would start if nothing before it was edited.  The best window starts at one of these
+places or between two of them: beyond the outermost, a step towards them loses no shared shingle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored
@@ -77,13 +79,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = P
 
     steps = {r["width"]: min(STRIDE, r["least"]) for r in items.groupBy("width").agg(F.min(F.size("item")).alias("least")).collect()}
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sampled = [_sample(F.col("words"), width, step) for width, step in sorted(steps.items())]
-    if not sampled:
+    if not steps:
         return texts.where("false").selectExpr("doc_id", "cast(null AS long) item_id", "0 start", "0.0D similarity")
     split = texts.select("doc_id", _words(F.col("text")).alias("words"))
-    hits = split.select("doc_id", F.size("words").alias("n"), F.explode(F.concat(*sampled)).alias("s")).select("doc_id", "n", "s.*").join(seeds, "shingle")
+
+    def shared(docs: DataFrame, steps: dict[int, int]) -> DataFrame:
+        """The shingles of the documents, each step-th of each width, that items hold too."""
+        sampled = [_sample(F.col("words"), width, step) for width, step in sorted(steps.items())]
+        return docs.select("doc_id", F.size("words").alias("n"), F.explode(F.concat(*sampled)).alias("s")).select("doc_id", "n", "s.*").join(seeds, "shingle")
+
+    suspects = stored(shared(split, steps).select("doc_id").distinct(), "suspects")
+    hits = shared(split.join(suspects, "doc_id", "left_semi"), dict.fromkeys(steps, 1))
     windows = hits.select("doc_id", "n", "of", "place", F.explode("places").alias("p")).where("p.width = of")
     windows = windows.selectExpr("doc_id", "greatest(0, least(place - p.at, n - p.size)) start", "p.size size", "of width").distinct()
+    following = F.lead("start").over(Window.partitionBy("doc_id", "size", "width").orderBy("start"))
+    windows = windows.withColumn("following", following).withColumn("last", F.expr("if(following - start < 2 * size, following - 1, start)"))
+    windows = windows.select("doc_id", F.explode(F.sequence("start", "last")).alias("start"), "size", "width")
     windows = stored(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "width")).alias("windows")), "windows")
 
     inside = split.join(windows, "doc_id").select("doc_id", "words", F.explode("windows").alias("w")).select("doc_id", "w.*", F.slice("words", F.col("w.start") + 1, F.col("w.size")).alias("words"))

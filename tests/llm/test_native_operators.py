@@ -49,3 +49,13 @@ def test_finds_whole_and_nearly_whole_items(spark):
     got = {(r.doc_id, r.item_id) for r in find_benchmark_items(table, benchmark).collect()}
     assert want and got == want
     assert find_benchmark_items(table.limit(0), benchmark).count() == find_benchmark_items(table, benchmark.limit(0)).count() == 0
+
+
+def test_finds_the_best_window_between_two_alignments(spark):
+    item = [f"w{i}" for i in range(59)]
+    text = ["first", *item[1:30], "two", "more", *item[30:58], "last"]
+    scores = {start: similarity(text[start : start + 59], item) for start in range(3)}
+    assert scores[1] >= 0.8 > max(scores[0], scores[2])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = spark.createDataFrame([(5, " ".join(text))], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.start, r.similarity) for r in find_benchmark_items(docs, benchmark).collect()] == [(5, 1, 1, scores[1])]

@@ -14,6 +14,7 @@ from fareline.llm.jaccard_join import link_similar
 from fareline.llm.packing import pack
 from fareline.llm.queries import fitted_toxicity, read
 from fareline.llm.secrets import mask_secrets
+from fareline.llm.tables import row_id
 from fareline.llm.toxicity import toxic_rows_removed
 from fareline.session import new_work_dir
 
@@ -24,15 +25,20 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that similar word shingles link, keep the one with the smallest id."""
-    others = link_similar(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that similar word shingles link, keep the one with the smallest id.
+
+    Documents without an id come after all others, and of equal texts among them one stays.
+    """
+    others = link_similar(docs.withColumn("doc_id", row_id())).where("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct()
+    kept = docs.join(others, row_id() == others["other"], "left_anti").select(docs.columns)
+    single = F.col("doc_id").isNotNull() | ~F.coalesce(F.col("text").rlike("[^ \\t-\\r]"), F.lit(False))
+    return kept.where(single).union(kept.where(~single).dropDuplicates(["text"]))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_benchmark_items(docs, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, row_id() == leaks["leak"], "left_anti").select(docs.columns)
 
 
 def with_masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.tables import stored
+from fareline.llm.tables import row_id, stored
 
 WORDS = 5
 PERCENT = 80
@@ -66,7 +66,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = P
 
     Letter case and white space do not matter.  An item of fewer than five words is one shingle and
     must occur exactly.  Null and empty texts and items match nothing; rows that repeat an id count as
-    one document or item.  Other columns are not read.
+    one document or item.  Documents without an id are named by `tables.row_id`.  Other columns are not read.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 0").distinct()
     items = items.withColumn("width", F.least(F.size("words"), F.lit(WORDS)))
@@ -78,7 +78,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = P
         seeds = F.broadcast(seeds)
 
     steps = {r["width"]: min(STRIDE, r["least"]) for r in items.groupBy("width").agg(F.min(F.size("item")).alias("least")).collect()}
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(row_id().alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     if not steps:
         return texts.where("false").selectExpr("doc_id", "cast(null AS long) item_id", "0 start", "0.0D similarity")
     split = texts.select("doc_id", _words(F.col("text")).alias("words"))

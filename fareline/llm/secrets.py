@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.spans import in_order, matches
-from fareline.llm.tables import stored
+from fareline.llm.tables import row_id, stored
 
 BASE = ("assign", "access", "hex")
 FEW_OWNERS = 2
@@ -62,9 +62,9 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
 
 def mask_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """The same rows and columns, with every live credential in `text` replaced by MASK."""
+    """The same rows and columns, with every live credential in `text` replaced by MASK, also in rows without an id."""
     values = F.array_distinct(F.transform(F.filter("spans", lambda s: s["live"]), lambda s: s["value"]))
-    live = find_secrets(docs, owner).select(F.col("doc_id").alias("in_doc"), F.explode(values).alias("value")).groupBy("in_doc").agg(F.collect_set("value").alias("live_values"))
+    live = find_secrets(docs.withColumn("doc_id", row_id()), owner).select(F.col("doc_id").alias("in_doc"), F.explode(values).alias("value")).groupBy("in_doc").agg(F.collect_set("value").alias("live_values"))
     longest_first = F.transform(F.array_sort(F.transform("live_values", lambda v: F.struct((-F.length(v)).alias("n"), v.alias("v")))), lambda s: s["v"])
     masked = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col("text"), lambda text, v: F.replace(text, v, F.lit(MASK)))
-    return docs.join(live, docs["doc_id"] == live["in_doc"], "left").withColumn("text", masked).select(docs.columns)
+    return docs.join(live, row_id() == live["in_doc"], "left").withColumn("text", masked).select(docs.columns)

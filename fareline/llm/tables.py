@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fareline.session import new_work_dir
 
 
+def row_id() -> Column:
+    """doc_id, or for rows without one an id of 2 ** 62 or more made from the text; equal texts share it."""
+    made = F.shiftrightunsigned(F.xxhash64(F.lit("no id"), F.col("text")), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write the rows once as Parquet in the shared folder and read them from there.
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm import personal_data, secrets, toxicity
+from fareline.llm.clustering import cluster_vectors, with_inertia
+from fareline.llm.collocations import mine_collocations
 from fareline.llm.decontamination import find_benchmark_items
+from fareline.llm.exact_copies import EXACT_COPIES_SQL, find_copies
 from fareline.llm.jaccard_join import link_similar
 from fareline.llm.nearest import nearest
 from fareline.llm.packing import pack
@@ -97,3 +100,18 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier text of 20 words or more, and a digest of the rest."""
     kept = remove_repeated_passages(read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, with its distance and the centroid's digest."""
+    return with_inertia(*cluster_vectors(read(spark, tables_dir, "embeddings")))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most unlike chance."""
+    return mine_collocations(read(spark, tables_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return find_copies(read(spark, tables_dir, "documents"))

@@ -4,10 +4,10 @@ Every word of a text starts one window of its five words, padded where its piece
 these longest windows are counted.  ROLLUP then sums them by ever shorter prefixes, which counts
 every phrase of one to five words exactly: each occurrence of a phrase is the prefix of one window.
 
-A phrase counts only if it occurs often enough, and so must each pair of neighbouring words in it.
-Windows are therefore cut before the first pair that is too rare, which leaves most windows one word
-long and equal to others.  Which pairs are frequent is told by a bitmap of fixed size.  It never misses a
-frequent pair; with very many of them it lets rare ones through, which costs time and changes no count.
+A phrase counts only if it occurs often enough, and so must all pairs and triples of neighbouring words
+in it.  Windows are therefore cut before the first of these that is too rare, which leaves most windows
+short and equal to others.  Which are frequent is told by a bitmap of fixed size.  It never misses a frequent
+one; with very many of them it lets rare ones through, which costs time and changes no count.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ from fareline.llm.tables import stored
 from fareline.llm.words import mix, text_bytes
 
 LONGEST = 5
+CHECKED = 3  # windows are cut before a sequence of so many words that is too rare
 LEAST = 100
 SHARE = 100  # per cent of a phrase's occurrences that a longer phrase must hold to replace it
 TOP = 2000
+SALTS = 64
 SLICE_BYTES = 4 << 20
 BITMAP_BITS = 1 << 26
+MERGED_ROWS = 100_000
+MOST_ROWS = 1_000_000
 
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -60,12 +64,22 @@ class Slice:
         self.langs = langs.dictionary
         self.lang = langs.indices.to_numpy()[np.searchsorted(bounds, starts, side="right") - 1]
 
-    def slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """A 40-bit hash of each word and of each word with the next one."""
+    def sequences(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For one to CHECKED words: a 40-bit hash of those that start at each word, and whether a piece holds them."""
         hashed = lambda values: pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
-        word = mix(hashed(self.distinct)[self.ids] + mix(hashed(self.langs))[self.lang]) if len(self.ids) else np.empty(0, np.uint64)
-        pair = mix(word * np.uint64(3) + np.append(word[1:], np.uint64(0))[: len(word)])
-        return word >> np.uint64(24), pair >> np.uint64(24)
+        words = mix(hashed(self.distinct)[self.ids] + mix(hashed(self.langs))[self.lang]) if len(self.ids) else np.empty(0, np.uint64)
+        run, whole = words, np.ones(len(words), dtype=bool)
+        found = [(run >> np.uint64(24), whole)]
+        for size in range(1, CHECKED):
+            run = mix(run * np.uint64(3) + _ahead(words, size))
+            whole = whole & _ahead(self.joined, size - 1)
+            found.append((run >> np.uint64(24), whole))
+        return found
+
+
+def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
+    """The value that lies some steps further on, 0 beyond the end."""
+    return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
 
 
 def _slices(batches):
@@ -81,8 +95,7 @@ def _slices(batches):
 
 def _slot_counts(batches):
     for part in _slices(batches):
-        word, pair = part.slots()
-        slot, count = np.unique(np.concatenate((word, pair[part.joined])), return_counts=True)
+        slot, count = np.unique(np.concatenate([slot[whole] for slot, whole in part.sequences()]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(count)], ["slot", "count"])
 
 
@@ -97,6 +110,11 @@ def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
     return bitmap
 
 
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    found = pa.concat_tables(tables).group_by(["lang", *WORDS]).aggregate([("count", "sum")])
+    return found.rename_columns({"count_sum": "count"}).select(["lang", *WORDS, "count"])
+
+
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """lang, w1 to w5, count: one window for each word of each text, cut before a pair that is too rare.
 
@@ -104,21 +122,33 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """
     held = texts.sparkSession.sparkContext.broadcast(frequent_slots(texts, least))
 
-    def windows(batches):
+    def slice_windows(part: Slice) -> pa.Table:
         bitmap = held.value
         often = lambda slot: (bitmap[(slot % np.uint64(BITMAP_BITS)) >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        frequent = [whole & often(slot) for slot, whole in part.sequences()]
+        alive, columns = frequent[0], [part.lang]
+        for size in range(1, LONGEST + 1):
+            columns.append(np.where(alive, _ahead(part.ids + 1, size - 1), 0))
+            for last in range(2, min(size + 1, CHECKED) + 1):
+                alive = alive & _ahead(frequent[last - 1], size + 1 - last)
+        counted = pa.table(columns, names=["lang", *WORDS]).group_by(["lang", *WORDS]).aggregate([([], "count_all")])
+        distinct = pa.concat_arrays([pa.array([""], pa.large_string()), part.distinct])
+        named = [part.langs.take(counted["lang"].combine_chunks()), *(distinct.take(counted[w].combine_chunks()) for w in WORDS)]
+        return pa.table([*(a.cast(pa.string()) for a in named), counted["count_all"]], names=["lang", *WORDS, "count"])
+
+    def windows(batches):
+        waiting, rows, settled = [], 0, 0
         for part in _slices(batches):
-            word, pair = part.slots()
-            linked = part.joined & often(pair)
-            alive, ids = often(word), part.ids + 1
-            columns = [part.lang]
-            for step in range(LONGEST):
-                columns.append(np.where(alive, np.append(ids[step:], np.zeros(step, ids.dtype))[: len(ids)], 0))
-                alive = alive & np.append(linked[step:], np.zeros(step, bool))[: len(ids)]
-            counted = pa.table(columns, names=["lang", *WORDS]).group_by(["lang", *WORDS]).aggregate([([], "count_all")])
-            distinct = pa.concat_arrays([pa.array([""], pa.large_string()), part.distinct])
-            named = [part.langs.take(counted["lang"].combine_chunks()), *(distinct.take(counted[w].combine_chunks()) for w in WORDS)]
-            yield pa.RecordBatch.from_arrays([*(a.cast(pa.string()) for a in named), counted["count_all"].combine_chunks()], ["lang", *WORDS, "count"])
+            waiting.append(slice_windows(part))
+            rows += len(waiting[-1])
+            if rows > 2 * settled + MERGED_ROWS:  # equal windows of a task are combined here
+                waiting = [_summed(waiting)]
+                rows = settled = len(waiting[0])
+                if settled > MOST_ROWS:
+                    yield from waiting[0].to_batches(10_000)
+                    waiting, rows, settled = [], 0, 0
+        if waiting:
+            yield from _summed(waiting).to_batches(10_000)
 
     schema = ", ".join(f"{c} string" for c in ["lang", *WORDS])
     return texts.mapInArrow(windows, f"{schema}, count long")
@@ -161,7 +191,9 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, share: int = SHARE, t
     cuts = cuts.withColumns({"first": _part(1, F.col("cut")), "rest": _part(F.col("cut") + 1, F.col("words"))})
     one = lambda part, name: phrases.select("lang", F.col("phrase").alias(part), F.col("count").alias(name))
     cuts = cuts.join(one("first", "l"), ["lang", "first"]).join(one("rest", "r"), ["lang", "rest"])
-    cuts = cuts.join(counts.where("words = 0").select("lang", F.col("count").alias("n")), "lang")
+    # A language may hold most phrases, so its row is copied for as many places as may look it up.
+    totals = counts.where("words = 0").select("lang", F.col("count").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    cuts = cuts.withColumn("salt", F.pmod(F.hash("phrase"), F.lit(SALTS))).join(totals, ["lang", "salt"])
     whole = lambda c: f"cast({c} AS decimal(19,0))"
     cuts = cuts.withColumn("score", F.expr(f"1000 * {whole('a')} * {whole('n')} div ({whole('l')} * {whole('r')})"))
     scored = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("lowest"))

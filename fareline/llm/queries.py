@@ -76,7 +76,7 @@ def section_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fitted_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.Model:
     """The classifier, fitted on labelled documents outside the held-out fifth."""
     labels = read(spark, tables_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return toxicity.fit(*toxicity.labelled_sample(docs, labels))
+    return toxicity.fit(toxicity.labelled_sample(docs, labels))
 
 
 def toxicity_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.tables import stored
 from fareline.llm.words import split_words
 
 BITS = 20
@@ -26,6 +27,7 @@ SWAP_WEIGHT = 1.0
 SPARSITY = 2e-4
 TELLING = 2.0  # standard deviations from the overall share of toxic texts
 STEPS = 250
+SLICE_ROWS = 500  # texts whose features a task holds at once while fitting
 
 # Terms that name groups of people; a term is swapped for the next one in its row.
 IDENTITY_TERMS = (
@@ -74,18 +76,62 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def fit(texts: list[str], toxic: np.ndarray) -> Model:
-    """Fit on labelled texts; both lie in memory, so the caller bounds their number."""
-    swapped = [(i, s) for i, t in enumerate(texts) if (s := swap_identity_terms(t)) != t]
-    row, feature = features(pa.array(texts + [s for _, s in swapped], pa.large_string()))
-    n, of = len(texts), np.array([i for i, _ in swapped], dtype=np.int64)
-    share = np.clip(toxic.mean() if n else 0.0, 1e-3, 1 - 1e-3)
-    own = row < n
-    counts = np.bincount(feature[own], minlength=1 << BITS)
-    surplus = np.bincount(feature[own], toxic[row[own]], 1 << BITS) - share * counts
-    telling = (counts >= 3) & (np.abs(surplus) > TELLING * np.sqrt(counts * share * (1 - share)))
-    row, feature = row[telling[feature]], feature[telling[feature]]
-    known, column = np.unique(feature, return_inverse=True)
+def _pieces(batches):
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(i, SLICE_ROWS)
+
+
+def telling_features(sample: DataFrame, share: float) -> np.ndarray:
+    """Features, in order, that toxic texts hold clearly more or less often than their share suggests."""
+
+    def count(batches):
+        for batch in _pieces(batches):
+            row, feature = features(batch.column("text"))
+            toxic = batch.column("toxic").to_numpy()[row]
+            found, at = np.unique(feature, return_inverse=True)
+            columns = [found, np.bincount(at, minlength=len(found)), np.bincount(at, toxic, len(found))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["feature", "texts", "toxic"])
+
+    counts = sample.select("text", "toxic").mapInArrow(count, "feature long, texts long, toxic double")
+    counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    apart = F.abs(F.col("toxic") - share * F.col("texts")) > TELLING * F.sqrt(F.col("texts") * share * (1 - share))
+    return np.sort(counts.where((F.col("texts") >= 3) & apart).select("feature").toArrow()["feature"].to_numpy())
+
+
+def fit(sample: DataFrame) -> Model:
+    """Fit on labelled texts (columns text and toxic, 0 or 1).
+
+    Tasks extract the features; only those that tell come to this process, as 32-bit numbers.  Their
+    number grows with the sample, so the caller bounds it.
+    """
+    sample = stored(sample.select("text", F.col("toxic").cast("double"), F.monotonically_increasing_id().alias("place")), "labelled")
+    size = sample.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).first()
+    n = size["texts"]
+    share = min(max((size["toxic"] or 0) / max(n, 1), 1e-3), 1 - 1e-3)
+    known = telling_features(sample, share)
+    wanted = np.zeros(1 << BITS, dtype=bool)
+    wanted[known] = True
+
+    def extract(batches):
+        for batch in _pieces(batches):
+            texts = batch.column("text").to_pylist()
+            swapped = [(i, s) for i, t in enumerate(texts) if (s := swap_identity_terms(t or "")) != (t or "")]
+            of = np.concatenate([np.arange(len(texts)), np.array([i for i, _ in swapped], dtype=np.int64)])
+            row, feature = features(pa.array(texts + [s for _, s in swapped], pa.large_string()), wanted)
+            column = np.searchsorted(known, feature).astype(np.int32)
+            cuts = np.searchsorted(row, np.arange(len(of) + 1))
+            held = pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+            copied = pa.array(np.arange(len(of)) >= len(texts))
+            yield pa.RecordBatch.from_arrays([batch.column("place").take(pa.array(of)), copied, batch.column("toxic").take(pa.array(of)), held], ["place", "swapped", "toxic", "columns"])
+
+    rows = sample.mapInArrow(extract, "place long, swapped boolean, toxic double, columns binary").toArrow().sort_by([("swapped", "ascending"), ("place", "ascending")])
+    toxic = rows["toxic"].to_numpy()[:n]
+    of = np.searchsorted(rows["place"].to_numpy()[:n], rows["place"].to_numpy()[n:])
+    blobs = rows["columns"].to_pylist()
+    row = np.repeat(np.arange(len(blobs), dtype=np.int32), [len(b) // 4 for b in blobs])
+    column = np.frombuffer(b"".join(blobs), dtype=np.int32)
+    del rows, blobs
     weigh = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / max(n, 1)
     w, bias = np.zeros(len(known)), 0.0
     m, v = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
@@ -110,8 +156,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     return Model(weights, float(bias))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> tuple[list[str], np.ndarray]:
-    """Texts and labels of at most `rows` labelled documents, picked by a hash of their ids.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """text and toxic of at most `rows` labelled documents, picked by a hash of their ids.
 
     Of the picked rows, only those are read whose texts have at most chars / rows characters each, so
     the sample's size is bounded; a model is fitted on whole texts only.
@@ -119,8 +165,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     few = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     short = docs.where(F.col("text").isNotNull() & (F.length("text") <= chars // rows)).select("doc_id", "text")
     picked = few.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = short.join(F.broadcast(picked), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
-    return sample["text"].to_pylist(), sample["toxic"].to_numpy().astype(float)
+    return short.join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
 def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:

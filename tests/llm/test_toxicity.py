@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pyarrow as pa
 
 from fareline.llm.toxicity import features, fit, labelled_sample, swap_identity_terms, toxicity_scores
@@ -22,9 +21,9 @@ def made_up_rows(n=600):
     return rows
 
 
-def test_held_out_accuracy_and_neutral_mentions():
+def test_held_out_accuracy_and_neutral_mentions(spark):
     rows = made_up_rows()
-    model = fit([t for _, t, _ in rows[:450]], np.array([y for _, _, y in rows[:450]], float))
+    model = fit(spark.createDataFrame([(t, y) for _, t, y in rows[:450]], "text string, toxic int"))
     held = rows[450:]
     predicted = model.score(pa.array([t for _, t, _ in held])) >= 0.5
     assert (predicted == [y == 1 for _, _, y in held]).mean() > 0.95
@@ -47,8 +46,8 @@ def test_odd_rows(spark):
     rows = made_up_rows(80)
     docs = spark.createDataFrame([*((i, t) for i, t, _ in rows), (900, None), (901, ""), (None, "idiot"), (1, "idiot")], "doc_id long, text string")
     labels = spark.createDataFrame([*((i, y) for i, _, y in rows), (1, 0), (2, None), (None, 1)], "doc_id long, toxic int")
-    texts, toxic = labelled_sample(docs, labels, rows=50)
-    assert len(texts) >= 49 and set(toxic) <= {0.0, 1.0}
-    for model in (fit(texts, toxic), fit([], np.array([]))):
+    sample = labelled_sample(docs, labels, rows=50)
+    assert sample.count() >= 49 and {r.toxic for r in sample.collect()} <= {0, 1}
+    for model in (fit(sample), fit(sample.limit(0))):
         scores = toxicity_scores(docs, model).collect()
         assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)

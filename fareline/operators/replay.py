@@ -8,12 +8,14 @@ recording is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import jsonfields as J
 from fareline.operators.ordered import ordinal, previous_values
-from fareline.sources.recorded import RECORDED_SCHEMA, kept_lines
+from fareline.session import new_work_dir
+from fareline.sources.recorded import RECORDED_SCHEMA, kept_lines, with_document
+from fareline.sources.text_files import list_files, read_numbered_lines
 
 DAY_MS = 86_400_000
 WEEK_MS = 7 * DAY_MS
@@ -184,3 +186,29 @@ def wire_messages(replayed: DataFrame, sender: str) -> DataFrame:
     )
     message = F.to_json(F.map_concat(rest, added))
     return replayed.withColumn("message", message).withColumn("routing_key", F.to_json(F.lit(sender).cast("variant")))
+
+
+def recording_files_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recorded file below `folder`: its lines, unreadable ones, first and last event time and order violations.
+
+    The folder holds one subfolder per recording.  A violation is a counted line that is earlier than the
+    recording's counted line before it, also if that one stands in an earlier file.
+    """
+    lines = read_numbered_lines(spark, folder).withColumn("recording", F.substring_index("file_name", "/", 1))
+    documents = with_document(lines)
+    timestamp = J.strict_integer_field(F.col("doc"), "$.timestamp").alias("timestamp")
+    path = f"{new_work_dir(spark, 'recorded-times')}/times"
+    documents.select("recording", "file_name", "line_no", F.col("doc").isNotNull().alias("readable"), timestamp).write.parquet(path)
+    times = spark.read.parquet(path)
+
+    counted = times.where("timestamp IS NOT NULL")
+    late = order_violations(counted).groupBy("file_name").agg(F.count("*").alias("violations"))
+    place = F.when(F.col("timestamp").isNotNull(), F.col("line_no"))
+    held = times.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+        F.min_by("timestamp", place).alias("first_timestamp"),
+        F.max_by("timestamp", place).alias("last_timestamp"),
+    )
+    files = list_files(spark, folder).join(held, "file_name", "left").join(late, "file_name", "left").na.fill(0, ["lines", "unreadable", "violations"])
+    return files.select(F.substring_index("file_name", "/", 1).alias("recording"), "file_name", "lines", "unreadable", "first_timestamp", "last_timestamp", "violations")

@@ -116,6 +116,20 @@ def prior_maximum(
     return d.withColumn(name, F.greatest(F.col("__before"), F.col("__inside"))).drop(blk, "__inside", "__before")
 
 
+def running_total(df: DataFrame, order: str, value: str, block: Column, name: str = "total", materialize: bool = True) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over all rows up to and including this one in ``order``.
+
+    A running sum over the whole table in one order, split into blocks as in ``prior_maximum``.
+    """
+    blk = "__block"
+    d = _with_block(df, block, materialize)
+    d = d.withColumn("__inside", F.sum(value).over(Window.partitionBy(blk).orderBy(order)))
+    summary = d.groupBy(blk).agg(F.sum(value).alias("__sum"))
+    before = F.sum("__sum").over(Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1))
+    d = d.join(summary.select(blk, F.coalesce(before, F.lit(0)).alias("__before")), blk)
+    return d.withColumn(name, F.col("__before") + F.col("__inside")).drop(blk, "__inside", "__before")
+
+
 def global_position(df: DataFrame, order: Sequence[str], partitions: int, name: str = "position") -> DataFrame:
     """Range-partitions ``df`` by ``order`` and adds ``name``: the 1-based rank in that order.
 

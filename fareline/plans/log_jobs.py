@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.geohash import with_geohash
 from fareline.functions.jsonfields import text_field
 from fareline.functions.timeconv import window_end
-from fareline.operators import dashboards
+from fareline.operators import dashboards, fleet
 from fareline.operators.deltas import trip_deltas as _trip_deltas
 from fareline.operators.windows import STATS_WINDOW_MS, hourly_average, micros_to_amount, window_sums, windowed_speed, windowed_tip_percent
 from fareline.sources import event_log as L
@@ -149,3 +149,18 @@ def sort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "sorted-events")
     ranked.select("log_offset", "timestamp", "position", "event").write.mode("overwrite").json(out)
     return spark.read.schema("log_offset long, timestamp long, position long").json(out)
+
+
+def trips_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table rebuilt from the log: one row per trip, whatever was repeated, late or lost."""
+    return fleet.rebuilt_trips(L.readable(_log(spark, tables_dir)))
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips are under way at every moment at which one starts or ends."""
+    return fleet.under_way(trips_from_log(spark, tables_dir))
+
+
+def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, typical duration and typical price between each pair of areas."""
+    return fleet.flows(trips_from_log(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.ordered import previous_values
+from fareline.sources.event_log import MICROS
 
 # Rows of one trip are split into blocks of this much event time, so that a trip id that
 # holds a large share of the data is still spread over many tasks.
@@ -32,5 +33,6 @@ def trip_deltas(
     block = F.floor(F.col(time_col) / F.lit(block_ms)).cast("long")
     d = previous_values(records, [trip_col], [time_col, tie_col], block, list(values))
     for v in values:
-        d = d.withColumn(v.replace("_micros", "") + "_delta_micros", F.col(v) - F.coalesce(F.col("prev_" + v), F.lit(0)))
+        before = F.coalesce(F.col("prev_" + v), F.lit(0).cast(MICROS))
+        d = d.withColumn(v.replace("_micros", "") + "_delta_micros", (F.col(v) - before).cast(MICROS))
     return d.drop(*["prev_" + v for v in values])

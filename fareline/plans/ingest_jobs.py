@@ -32,6 +32,23 @@ def routing_key_by_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return e.select("post_id", F.col("position").cast("int").alias("position"), I.routing_key(F.col("element"), "trip_id").alias("routing_key"))
 
 
+POST_BLOCK = 4096
+
+
+def keyed_log_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway ingest in one append per UTC day, and each message's place among those of its key."""
+    posts = _posts(spark, tables_dir)
+    log = f"{new_work_dir(spark, 'daily-ingest')}/log"
+    day = F.expr("unix_seconds(received_at) div 86400 - if(unix_seconds(received_at) % 86400 < 0, 1, 0)")
+    for (number,) in posts.select(day.alias("day")).distinct().orderBy("day").collect():
+        start, end = (F.timestamp_seconds(F.lit(d * 86_400)) for d in (number, number + 1))
+        of_day = posts.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        keyed_log.append(I.ingest(of_day), log, ["post_id", "position"], name=f"day {number}")
+    messages = keyed_log.read(spark, log).select("routing_key", "append_no", "post_id", "position")
+    block = F.floor(F.col("post_id") / POST_BLOCK)
+    return keyed_log.with_key_position(messages, ["post_id", "position"], block).select("routing_key", "key_position", "append_no", "post_id", "position")
+
+
 def ingest_gateway_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gateway ingest: split, stamp the sender, key on ``remote_addr``, append to the keyed log; reject bad bodies.
 

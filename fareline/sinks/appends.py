@@ -55,9 +55,10 @@ def commit(spark: SparkSession, table: str, append: Append) -> None:
     record.coalesce(1).write.mode("append").parquet(f"{table}/commits")
 
 
-def read_part(spark: SparkSession, table: str, part: str, schema: T.StructType | str) -> DataFrame:
-    """One part of all finished appends, with `append_no`."""
+def read_part(spark: SparkSession, table: str, part: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """One part of all finished appends, with `append_no`.  Without a schema there must be an append to take it from."""
     folders = [a.folder(table, part) for a in committed(spark, table)]
+    schema = schema or spark.read.parquet(folders[0]).schema
     columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     whole = T.StructType([*columns.fields, T.StructField("append_no", T.LongType()), T.StructField("attempt", T.StringType())])
     if not folders:

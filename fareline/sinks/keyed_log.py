@@ -3,26 +3,47 @@
 Each append is written range-partitioned on ``(routing_key, order...)`` and sorted within
 each file, so a routing key's records are contiguous and in order across consecutive part
 files.  Range bounds are sampled, so a routing key that carries a large share of the
-traffic is split over several writers instead of one.
+traffic is split over several writers instead of one.  Appends are committed one by one and
+numbered, so a key's records stay in order over any number of appends, and an append that broke
+off is invisible.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.ordered import ordinal
+from fareline.sinks import appends
 
-def append(messages: DataFrame, path: str, order: Sequence[str], partitions: int | None = None) -> None:
-    """Append ``messages`` (with ``routing_key``) to the log at ``path``, ordered by ``order`` per key."""
+
+def append(messages: DataFrame, log: str, order: Sequence[str], name: str | None = None) -> bool:
+    """Append ``messages`` (with ``routing_key``) to the log, ordered by ``order`` per key.
+
+    Nothing is added, and False returned, if an append of that ``name`` is in the log already.
+    """
+    attempt = appends.begin(messages.sparkSession, log, name)
+    if attempt is None:
+        return False
     keys = [F.col("routing_key"), *[F.col(c) for c in order]]
-    ranged = messages.repartitionByRange(partitions, *keys) if partitions else messages.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).write.mode("append").parquet(path)
+    messages.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(attempt.folder(log, "messages"))
+    appends.commit(messages.sparkSession, log, attempt)
+    return True
+
 
+def read(spark: SparkSession, log: str) -> DataFrame:
+    """All messages of finished appends, with ``append_no``, by which the appends are ordered."""
+    return appends.read_part(spark, log, "messages")
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+
+def with_key_position(messages: DataFrame, order: Sequence[str], block: Column) -> DataFrame:
+    """Adds ``key_position``: how many messages of the same routing key stand before it in the log.
+
+    ``block`` cuts an append along ``order``, so that the messages of a busy key spread over many tasks.
+    """
+    return ordinal(messages, ["routing_key"], ["append_no", *order], F.struct("append_no", block), "key_position")
 
 
 def as_event_log(messages: DataFrame, order: Sequence[str], segments: int = 8) -> DataFrame:

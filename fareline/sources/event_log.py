@@ -105,12 +105,19 @@ def typed_events(readable_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     )
 
 
+# Whole millionths.  Differences and sums of amounts are exact in this type and cannot wrap.
+MICROS = "decimal(38,0)"
+# Sums of many amounts up to this one still fit.
+LARGEST_AMOUNT = 1e24
+
+
 def micros(value: Column) -> Column:
     """An amount rounded to the nearest millionth, as a whole number of millionths.
 
-    NULL for amounts of nine trillion or more, which this type cannot hold.
+    Amounts beyond ``LARGEST_AMOUNT`` count as that amount.
     """
-    return F.when(F.abs(value) < F.lit(9e12), F.round(value * F.lit(1_000_000)).cast("long"))
+    bounded = F.greatest(F.least(value, F.lit(LARGEST_AMOUNT)), F.lit(-LARGEST_AMOUNT))
+    return F.when(value.isNotNull(), F.round(bounded * F.lit(1_000_000)).cast(MICROS))
 
 
 # Running totals that the tip statistics need: column of whole millionths, event field.
@@ -121,7 +128,7 @@ def metered_records(log: DataFrame, event_filter: Column | None = None, totals:
     """Readable records with a string ``trip_id``, reduced to what the delta jobs need.
 
     Columns: ``log_offset, trip_id, timestamp`` and those of ``totals``, by default ``tip_micros,
-    total_micros``, as whole millionths (missing, null or too large to hold reads 0).  ``event_filter`` is a
+    total_micros``, as whole millionths (missing or null reads 0).  ``event_filter`` is a
     predicate over the typed event columns, applied before any delta is taken.  ``more`` are further
     columns, as expressions over ``doc``.
     """
@@ -133,7 +140,7 @@ def metered_records(log: DataFrame, event_filter: Column | None = None, totals:
         "log_offset",
         J.text_field(doc, "$.trip_id").alias("trip_id"),
         event_time(doc).alias("timestamp"),
-        *[F.coalesce(micros(J.number_field(doc, f"$.{name}")), F.lit(0)).alias(column) for column, name in totals.items()],
+        *[F.coalesce(micros(J.number_field(doc, f"$.{name}")), F.lit(0).cast(MICROS)).alias(column) for column, name in totals.items()],
         *more,
     )
     return out.where(F.col("trip_id").isNotNull())

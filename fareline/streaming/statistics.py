@@ -30,8 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.functions.timeconv import window_end
 from fareline.operators.ordered import prior_maximum
 from fareline.operators.stats_table import STATS_WRITE_SCHEMA, current
-from fareline.operators.windows import STATS_WINDOW_MS, tip_percent
-from fareline.sources.event_log import metered_records
+from fareline.operators.windows import STATS_WINDOW_MS, micros_to_amount, tip_percent
+from fareline.sinks import appends
+from fareline.sources.event_log import MICROS, metered_records
 from fareline.streaming.source import read_log_stream
 from fareline.streaming.trip_state import DELTA_SCHEMA, trip_delta_stream
 
@@ -40,7 +41,7 @@ ALLOWED_DISORDER_MS = 1000
 # Records are split into blocks of this many offsets for the running maximum.
 OFFSET_BLOCK = 1 << 20
 # State carried between micro-batches: one "max" row and one "open" row per open window.
-CARRY_SCHEMA = "kind string, max_ts long, window_end long, tip_micros long, total_micros long"
+CARRY_SCHEMA = f"kind string, max_ts long, window_end long, tip_micros {MICROS}, total_micros {MICROS}"
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,12 @@ class StatsPaths:
         return f"{self.work}/stats"
 
 
+def current_job(spark: SparkSession, work_dir: str) -> str:
+    """The folder of the job that readers of ``work_dir`` see: the last finished rebuild, or the first job."""
+    rebuilt = appends.committed(spark, f"{work_dir}/rebuilds")
+    return rebuilt[-1].folder(f"{work_dir}/rebuilds", "job") if rebuilt else work_dir
+
+
 def ensure_stats_table(spark: SparkSession, path: str) -> None:
     """Create the statistics table with its declared columns if it does not exist yet."""
     try:
@@ -137,7 +144,7 @@ def process_batch(spark: SparkSession, paths: StatsPaths, run_id: int, batch: Da
     maxes = [m for m in (carried_max, batch_max) if m is not None]
     new_max = max(maxes) if maxes else None
     carry = sums.select(
-        F.lit("open").alias("kind"), F.lit(None).cast("long").alias("max_ts"), "window_end", "tip_micros", "total_micros"
+        F.lit("open").alias("kind"), F.lit(None).cast("long").alias("max_ts"), "window_end", F.col("tip_micros").cast(MICROS), F.col("total_micros").cast(MICROS)
     )
     if new_max is not None:
         carry = carry.where(F.col("window_end") - 1 > F.lit(new_max - ALLOWED_DISORDER_MS))
@@ -160,7 +167,31 @@ def start_tip_statistics(
     (default: keep every record).  With ``available_now`` the query processes what is in the
     log and stops; restarting with the same ``work_dir`` resumes from the checkpoint.
     """
-    paths = StatsPaths(work_dir)
+    return _start(spark, log_path, StatsPaths(current_job(spark, work_dir)), event_filter, available_now, max_files_per_trigger, rebalance)
+
+
+def rebuild_tip_statistics(spark: SparkSession, log_path: str, work_dir: str, event_filter: Column | None = None) -> None:
+    """Replace the statistics table by one that is filled from the start of the log.
+
+    The new table, with its own checkpoint, is created empty and filled beside the old one.  Readers
+    and later runs of the stream switch over in one step once it is complete; if the run breaks off,
+    the old table stays as it is.  No old row survives.  There need not be an old table.
+    """
+    attempt = appends.begin(spark, f"{work_dir}/rebuilds")
+    paths = StatsPaths(attempt.folder(f"{work_dir}/rebuilds", "job"))
+    _start(spark, log_path, paths, event_filter).awaitTermination()
+    appends.commit(spark, f"{work_dir}/rebuilds", attempt)
+
+
+def _start(
+    spark: SparkSession,
+    log_path: str,
+    paths: StatsPaths,
+    event_filter: Column | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    rebalance: int | None = None,
+) -> StreamingQuery:
     ensure_stats_table(spark, paths.stats)
     run_id = int(time.time() * 1000)
     records = metered_records(read_log_stream(spark, log_path, max_files_per_trigger, rebalance), event_filter)
@@ -174,30 +205,30 @@ def start_tip_statistics(
 
 def statistics_table(spark: SparkSession, work_dir: str) -> DataFrame:
     """The statistics table as it stands: ``timestamp`` (window end) and ``tip_percent``, newest write per window."""
-    writes = spark.read.schema(STATS_WRITE_SCHEMA).parquet(StatsPaths(work_dir).stats)
+    writes = spark.read.schema(STATS_WRITE_SCHEMA).parquet(StatsPaths(current_job(spark, work_dir)).stats)
     return current(writes).select(F.col("window_end").alias("timestamp"), "tip_percent")
 
 
 def late_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """Records whose increments the statistics stream dropped as late, with the watermark they missed."""
-    late = spark.read.parquet(StatsPaths(work_dir).late)
+    late = spark.read.parquet(StatsPaths(current_job(spark, work_dir)).late)
     return late.select(
         "log_offset",
         "trip_id",
         "timestamp",
-        (F.col("tip_delta_micros") / F.lit(1_000_000.0)).alias("tip_delta"),
-        (F.col("total_delta_micros") / F.lit(1_000_000.0)).alias("total_delta"),
+        micros_to_amount(F.col("tip_delta_micros")).alias("tip_delta"),
+        micros_to_amount(F.col("total_delta_micros")).alias("total_delta"),
         "watermark",
     )
 
 
 def stream_deltas(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every kept record's per-trip increments as the stream computed them."""
-    d = spark.read.parquet(StatsPaths(work_dir).deltas)
+    d = spark.read.parquet(StatsPaths(current_job(spark, work_dir)).deltas)
     return d.select(
         "log_offset",
         "trip_id",
         "timestamp",
-        (F.col("tip_delta_micros") / F.lit(1_000_000.0)).alias("tip_delta"),
-        (F.col("total_delta_micros") / F.lit(1_000_000.0)).alias("total_delta"),
+        micros_to_amount(F.col("tip_delta_micros")).alias("tip_delta"),
+        micros_to_amount(F.col("total_delta_micros")).alias("total_delta"),
     )

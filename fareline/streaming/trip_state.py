@@ -9,6 +9,7 @@ with what arrived before it.  Within a micro-batch a trip's records are ordered
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pandas as pd
@@ -16,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+AMOUNT = T.DecimalType(38, 0)
 DELTA_SCHEMA = T.StructType(
     [
         T.StructField("log_offset", T.LongType()),
         T.StructField("trip_id", T.StringType()),
         T.StructField("timestamp", T.LongType()),
-        T.StructField("tip_delta_micros", T.LongType()),
-        T.StructField("total_delta_micros", T.LongType()),
+        T.StructField("tip_delta_micros", AMOUNT),
+        T.StructField("total_delta_micros", AMOUNT),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("tip_micros", T.LongType()), T.StructField("total_micros", T.LongType())])
+STATE_SCHEMA = T.StructType([T.StructField("tip_micros", AMOUNT), T.StructField("total_micros", AMOUNT)])
 
 
 def _trip_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -36,15 +38,16 @@ def _trip_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if len(offsets) > 1 and not bool((offsets[1:] > offsets[:-1]).all()):
         order = np.argsort(offsets, kind="stable")
         offsets = offsets[order]
-    tip = rows["tip_micros"].to_numpy(dtype=np.int64)
-    total = rows["total_micros"].to_numpy(dtype=np.int64)
+    tip = rows["tip_micros"].to_numpy()
+    total = rows["total_micros"].to_numpy()
     ts = rows["timestamp"].to_numpy(dtype=np.int64)
     if order is not None:
         tip, total, ts = tip[order], total[order], ts[order]
-    prev_tip, prev_total = state.get if state.exists else (0, 0)
-    tip_delta = np.diff(tip, prepend=np.int64(prev_tip))
-    total_delta = np.diff(total, prepend=np.int64(prev_total))
-    state.update((int(tip[-1]), int(total[-1])))
+    prev_tip, prev_total = state.get if state.exists else (Decimal(0), Decimal(0))
+    with localcontext(prec=38):
+        tip_delta = np.diff(tip, prepend=prev_tip)
+        total_delta = np.diff(total, prepend=prev_total)
+    state.update((tip[-1], total[-1]))
     yield pd.DataFrame(
         {
             "log_offset": offsets,

@@ -1,8 +1,10 @@
 """Records and files that used to end or empty a job; all rows are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareline.operators.deltas import trip_deltas
+from fareline.operators.windows import window_sums
 from fareline.sources.event_log import metered_records, readable, typed_events
 from fareline.sources.trips import parse_trip_csv
 from fareline.streaming import statistics as ST
@@ -22,7 +24,20 @@ def test_a_log_folder_is_read_whole_whatever_its_name(spark, scratch):
 def test_one_odd_amount_leaves_other_records_alone(spark):
     rows = [event("a", 1, 1, 5), event("b", 1, "NaN", 1e14), event("b", 2, "2.5", "7"), event("a", 2, 2, 9)]
     got = {r.log_offset: (r.tip_delta_micros, r.total_delta_micros) for r in trip_deltas(metered_records(log_frame(spark, rows))).collect()}
-    assert got == {0: (1_000_000, 5_000_000), 3: (0, 0), 6: (2_500_000, 7_000_000), 9: (1_000_000, 4_000_000)}
+    assert got == {0: (1_000_000, 5_000_000), 3: (0, 10**20), 6: (2_500_000, 7_000_000 - 10**20), 9: (1_000_000, 4_000_000)}
+
+
+def test_large_amounts_count_in_batch_and_stream(spark, scratch):
+    rows = [event("a", 1, 0, 8e12), event("a", 2, 1, -8e12), event("b", 3, 0.25, 1e14), event("c", 4, 0, 8e12), event("d", 5, 0, 8e12), event("z", 90_000, 0, 0)]
+    log = log_frame(spark, rows)
+    deltas = trip_deltas(metered_records(log))
+    want = {0: (0, 8 * 10**18), 3: (10**6, -16 * 10**18), 6: (250_000, 10**20), 9: (0, 8 * 10**18), 12: (0, 8 * 10**18), 15: (0, 0)}
+    assert {r.log_offset: (r.tip_delta_micros, r.total_delta_micros) for r in deltas.collect()} == want
+    assert {r.timestamp: (r.tip_micros, r.total_micros) for r in window_sums(deltas).collect()} == {15_000: (1_250_000, 108 * 10**18), 105_000: (0, 0)}
+    log.coalesce(1).write.parquet(f"{scratch}/log")
+    ST.start_tip_statistics(spark, f"{scratch}/log", f"{scratch}/work").awaitTermination()
+    assert {r.log_offset: r.total_delta for r in ST.stream_deltas(spark, f"{scratch}/work").collect()} == {k: v / 1e6 for k, (_, v) in want.items()}
+    assert ST.statistics_table(spark, f"{scratch}/work").where("timestamp = 15000").first().tip_percent == pytest.approx(125 / 1.08e14)
 
 
 def test_raw_rows_null_what_does_not_fit(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline.operators import ingest as I
 from fareline.operators import replay as R
 from fareline.operators import stats_table as STT
+from fareline.sinks import keyed_log
 from fareline.sources import recorded as REC
 from fareline.sources.trips import parse_trip_csv
 
@@ -146,3 +147,14 @@ def test_ingested_messages_feed_the_delta_jobs(spark):
     assert [r.log_offset for r in rows] == [0, 1, 2] and len({r.segment for r in rows}) == 1
     deltas = {r.log_offset: (r.tip_delta_micros, r.total_delta_micros) for r in trip_deltas(metered_records(log)).collect()}
     assert deltas == {0: (0, 0), 1: (1_000_000, 5_000_000), 2: (1_000_000, 4_000_000)}
+
+
+def test_keys_stay_in_order_over_appends(spark, scratch):
+    frame = lambda ids: spark.createDataFrame([(f"k{i % 3}", i, 0, "{}") for i in ids], "routing_key string, post_id long, position int, message string")
+    for name, ids in [("mon", range(500, 900)), ("tue", range(300)), ("mon", range(500, 900)), ("wed", range(300, 500))]:
+        keyed_log.append(frame(ids), scratch, ["post_id", "position"], name)
+    log = keyed_log.with_key_position(keyed_log.read(spark, scratch), ["post_id", "position"], F.floor(F.col("post_id") / 64)).collect()
+    sent = [*range(500, 900), *range(300), *range(300, 500)]
+    for key in range(3):
+        mine = sorted((r.key_position, r.post_id) for r in log if r.routing_key == f"k{key}")
+        assert mine == list(enumerate(i for i in sent if i % 3 == key))

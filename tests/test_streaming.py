@@ -83,3 +83,21 @@ def test_raw_archive_restart_keeps_each_record_once(spark, scratch):
     rows = read_raw_table(spark, table).collect()
     assert sorted(r.log_offset for r in rows) == [0, 3, 6, 9, 12, 100, 103, 106]
     assert [r.raw for r in rows if r.log_offset == 106] == ["�{"]
+
+
+def test_a_rebuild_leaves_no_old_row_and_becomes_visible_when_whole(spark, scratch):
+    log_dir, work = f"{scratch}/log", f"{scratch}/job"
+    log_frame(spark, [event("a", 1000, 0, 0), event("a", 20000, 1, 5)]).coalesce(1).write.parquet(log_dir)
+    ST.ensure_stats_table(spark, f"{work}/stats")
+    old = spark.sql("SELECT 15000L window_end, 7D tip_percent, 0L run_id, 0L batch_id, timestamp'2030-01-01' written_at UNION ALL SELECT 99L, 8, 0, 0, timestamp'2030-01-01'")
+    old.write.mode("append").parquet(f"{work}/stats/run=0/batch=0")
+    read = lambda: {r.timestamp: r.tip_percent for r in ST.statistics_table(spark, work).collect()}
+    _run(spark, log_dir, work)
+    assert read() == {15000: 7.0, 99: 8.0, 30000: 25.0}
+    with pytest.raises(Exception):
+        ST.rebuild_tip_statistics(spark, log_dir, work, F.raise_error(F.lit("broken off")).cast("boolean"))
+    assert read() == {15000: 7.0, 99: 8.0, 30000: 25.0}
+    ST.rebuild_tip_statistics(spark, log_dir, work)
+    assert read() == {15000: None, 30000: 25.0}
+    _run(spark, log_dir, work)
+    assert read() == {15000: None, 30000: 25.0}

@@ -33,21 +33,21 @@ class Encoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             held = json.load(file)
-        special = {t["content"] for t in held["added_tokens"]}
+        special = {t["content"]: t["id"] for t in held["added_tokens"]}
         byte = _bytes_of()
         ranks = {bytes(byte[c] for c in token): i for token, i in held["model"]["vocab"].items() if token not in special}
         self.path = path
-        self.fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        ranks = ranks | {token.encode(): i for token, i in special.items()}
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.lengths[list(ranks.values())] = [len(t) for t in ranks]
 
     def ids(self, text: str) -> np.ndarray:
-        """The ids of a whole text; strings of special tokens count as ordinary text."""
+        """The ids of a whole text; the string of a special token gives that token."""
         if len(text) >= 100_000 and _LONG_SPACE.search(text):
             plain = Tokenizer.from_file(self.path)  # the faster library fails on such long runs
-            plain.encode_special_tokens = True
             return np.array(plain.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-        return np.array(self.fast.encode_ordinary(text), dtype=np.uint32)
+        return np.array(self.fast.encode(text, allowed_special="all"), dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)

@@ -16,7 +16,6 @@ TEXTS = ["", " ", "\n", "Hello  world\n\n\tIt's 42 é日本 <|endoftext|> x", "a
 
 def plain():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 

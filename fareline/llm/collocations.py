@@ -12,14 +12,15 @@ one; with very many of them it lets rare ones through, which costs time and chan
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored
-from fareline.llm.words import mix, text_bytes
+from fareline.llm.words import mix, slices, split_words, text_bytes
 
 LONGEST = 5
 CHECKED = 3  # windows are cut before a sequence of so many words that is too rare
@@ -27,7 +28,6 @@ LEAST = 100
 SHARE = 100  # per cent of a phrase's occurrences that a longer phrase must hold to replace it
 TOP = 2000
 SALTS = 64
-SLICE_BYTES = 4 << 20
 BITMAP_BITS = 1 << 26
 MERGED_ROWS = 100_000
 MOST_ROWS = 1_000_000
@@ -66,8 +66,8 @@ class Slice:
 
     def sequences(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For one to CHECKED words: a 40-bit hash of those that start at each word, and whether a piece holds them."""
-        hashed = lambda values: pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
-        words = mix(hashed(self.distinct)[self.ids] + mix(hashed(self.langs))[self.lang]) if len(self.ids) else np.empty(0, np.uint64)
+        langs = np.array([int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs.to_pylist()], dtype=np.uint64)
+        words = mix(split_words(self.distinct).hashes[self.ids] + langs[self.lang])
         run, whole = words, np.ones(len(words), dtype=bool)
         found = [(run >> np.uint64(24), whole)]
         for size in range(1, CHECKED):
@@ -82,19 +82,9 @@ def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
     return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
 
 
-def _slices(batches):
-    for batch in batches:
-        sizes = np.cumsum(batch.column("size").to_numpy())
-        at = 0
-        while at < len(sizes):
-            before = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
-            yield Slice(batch.column("lang").slice(at, end - at), batch.column("text").slice(at, end - at))
-            at = end
-
-
 def _slot_counts(batches):
-    for part in _slices(batches):
+    for batch in slices(batches):
+        part = Slice(batch.column("lang"), batch.column("text"))
         slot, count = np.unique(np.concatenate([slot[whole] for slot, whole in part.sequences()]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(count)], ["slot", "count"])
 
@@ -138,8 +128,8 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
 
     def windows(batches):
         waiting, rows, settled = [], 0, 0
-        for part in _slices(batches):
-            waiting.append(slice_windows(part))
+        for batch in slices(batches):
+            waiting.append(slice_windows(Slice(batch.column("lang"), batch.column("text"))))
             rows += len(waiting[-1])
             if rows > 2 * settled + MERGED_ROWS:  # equal windows of a task are combined here
                 waiting = [_summed(waiting)]
@@ -160,7 +150,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     The row with words = 0 counts all words of the language.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"), F.octet_length(text).cast("long").alias("size"))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"))
     counted = longest_windows(texts, least).groupBy("lang", *WORDS).agg(F.sum("count").alias("count"))
     sums = counted.rollup("lang", *WORDS).agg(F.sum("count").alias("count"), F.grouping_id().alias("summed"))
     words = F.lit(LONGEST) - F.bit_count("summed")

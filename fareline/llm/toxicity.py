@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored
-from fareline.llm.words import split_words
+from fareline.llm.words import slices, split_words
 
 BITS = 20
 BEGINNINGS = (None, 4, 5, 6)
@@ -27,7 +27,6 @@ SWAP_WEIGHT = 1.0
 SPARSITY = 2e-4
 TELLING = 2.0  # standard deviations from the overall share of toxic texts
 STEPS = 250
-SLICE_ROWS = 500  # texts whose features a task holds at once while fitting
 
 # Terms that name groups of people; a term is swapped for the next one in its row.
 IDENTITY_TERMS = (
@@ -76,17 +75,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def _pieces(batches):
-    for batch in batches:
-        for i in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(i, SLICE_ROWS)
-
-
 def telling_features(sample: DataFrame, share: float) -> np.ndarray:
     """Features, in order, that toxic texts hold clearly more or less often than their share suggests."""
 
     def count(batches):
-        for batch in _pieces(batches):
+        for batch in slices(batches):
             row, feature = features(batch.column("text"))
             toxic = batch.column("toxic").to_numpy()[row]
             found, at = np.unique(feature, return_inverse=True)
@@ -114,7 +107,7 @@ def fit(sample: DataFrame) -> Model:
     wanted[known] = True
 
     def extract(batches):
-        for batch in _pieces(batches):
+        for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             swapped = [(i, s) for i, t in enumerate(texts) if (s := swap_identity_terms(t or "")) != (t or "")]
             of = np.concatenate([np.arange(len(texts)), np.array([i for i, _ in swapped], dtype=np.int64)])
@@ -172,7 +165,7 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: doc_id and score, from 0 to 1.  Null and empty texts get the model's base score."""
 
     def score(batches):
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
@@ -182,7 +175,7 @@ def toxic_rows_removed(docs: DataFrame, model: Model, least: float = 0.5) -> Dat
     """The rows, with all their columns, whose texts score below `least`."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array(model.score(batch.column("text")) < least))
 
     return docs.mapInArrow(keep, docs.schema)

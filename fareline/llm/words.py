@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -75,6 +77,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches, most_bytes: int = SLICE_BYTES):
+    """Cut record batches so that the texts of each have about most_bytes, or are one text."""
+    for batch in batches:
+        upto = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(upto):
+            before = upto[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(upto, before + most_bytes, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def split_words(texts: pa.Array, lower: bool = False, prefix: int | None = None) -> Words:
     """Find and hash the words of every text; null counts as an empty text.
 

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.session import new_work_dir, shared_dir
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -30,12 +32,29 @@ def _with_block(df: DataFrame, block: Column, materialize: bool) -> DataFrame:
     d = df.withColumn("__block", block)
     if not materialize:
         return d
-    from fareline.session import shared_dir
-
     shared_dir(df.sparkSession)
     return d.checkpoint(eager=True)
 
 
+def with_split_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, rows: int, name: str) -> DataFrame:
+    """Adds ``name``: the block, cut further where one key has many more than ``rows`` rows in it.
+
+    One row in ``rows`` is drawn by a hash of its order columns.  Where a key's block yields several of these, they are
+    the bounds at which it is cut, so rows that share a moment are split too.  ``df`` is read twice.
+    """
+    d = df.withColumn("__coarse", block)
+    place = F.struct(*_cols(order))
+    drawn = d.where(F.pmod(F.xxhash64(*_cols(order)), F.lit(rows)) == 0)
+    bounds = drawn.groupBy(*keys, "__coarse").agg(F.collect_list(place).alias("__bounds")).where(F.size("__bounds") > 1)
+    # Stored, so that Spark knows its size: mostly it is empty or tiny, and the join then needs no shuffle.
+    path = new_work_dir(df.sparkSession, "block-bounds")
+    bounds.write.mode("overwrite").parquet(path)
+    d = d.join(df.sparkSession.read.schema(bounds.schema).parquet(path), [*keys, "__coarse"], "left")
+    cut = F.coalesce(F.size(F.filter("__bounds", lambda b: b <= place)), F.lit(0))
+    cut = F.when(F.col("__bounds").isNull(), F.lit(0)).otherwise(cut)
+    return d.withColumn(name, F.struct(F.col("__coarse"), cut.alias("cut"))).drop("__coarse", "__bounds")
+
+
 def previous_values(
     df: DataFrame,
     keys: Sequence[str],
@@ -142,8 +161,6 @@ def global_position(df: DataFrame, order: Sequence[str], partitions: int, name:
     counts and the rows come from the same materialisation (column pruning would otherwise
     give the count its own, separately sampled exchange) and the lineage is cut.
     """
-    from fareline.session import shared_dir
-
     shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *_cols(order)).sortWithinPartitions(*_cols(order))
     ranged = ranged.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from fareline.operators.ordered import global_position, ordinal, previous_values, prior_maximum
+from fareline.operators.deltas import trip_deltas
+from fareline.operators.ordered import global_position, ordinal, previous_values, prior_maximum, with_split_blocks
 
 
 def _rows(n=600, seed=3):
@@ -80,3 +81,15 @@ def test_positioned_rows_write_files_in_order(spark, scratch):
         with open(path) as f:
             seen += [json.loads(line)["position"] for line in f]
     assert seen == list(range(1, len(rows) + 1))
+
+
+def test_a_busy_key_is_cut_into_many_blocks(spark):
+    rows = [("hot", 5 if i % 2 else i // 100, i, i * i) for i in range(4000)] + [(f"k{i % 50}", i, i, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "trip_id string, timestamp long, log_offset long, tip_micros long")
+    cut = with_split_blocks(df, ["trip_id"], ["timestamp", "log_offset"], F.lit(0), 100, "block")
+    sizes = {(r.trip_id, r.block): r["count"] for r in cut.groupBy("trip_id", "block").count().collect()}
+    hot = [n for (key, _), n in sizes.items() if key == "hot"]
+    assert len(hot) > 20 and max(hot) < 1000 and len(sizes) - len(hot) == 50
+    got = {r.log_offset: r.tip_delta_micros for r in trip_deltas(df.where("trip_id = 'hot'"), values=("tip_micros",), block_rows=100).collect()}
+    ordered = sorted((t, o, v) for k, t, o, v in rows if k == "hot")
+    assert got == {o: v - before for (_, o, v), before in zip(ordered, [0, *(v for _, _, v in ordered)])}

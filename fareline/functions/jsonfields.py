@@ -5,6 +5,9 @@
 itself.  The wrapper only parses back to ``h`` at index 1 when the text holds exactly one
 JSON value: trailing content either breaks the parse, closes the array early or shifts
 ``h`` to a later index, and text cannot contain its own hash.
+
+``parse_json`` refuses objects that repeat a name, which JSON allows.  ``repeated_names`` reads these:
+the last value of a name counts.
 """
 
 from __future__ import annotations
@@ -28,12 +31,45 @@ def is_utf8(binary: Column) -> Column:
     return F.is_valid_utf8(binary.cast("string"))
 
 
+# Without these, from_json takes text that is no JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _last_values(names: Column) -> Column:
+    """A map that may repeat keys as a VARIANT object with the last value of each key."""
+    last = lambda k: F.element_at(F.filter(F.map_entries(names), lambda e: e["key"] == k), -1)["value"]
+    return F.to_variant_object(F.map_from_entries(F.transform(F.array_distinct(F.map_keys(names)), lambda k: F.struct(k.alias("key"), last(k).alias("value")))))
+
+
+def _repeats(names: Column) -> Column:
+    return F.size(names) > F.size(F.array_distinct(F.map_keys(names)))
+
+
+def repeated_names(text: Column) -> Column:
+    """An object that repeats some of its own names as a VARIANT, the last value counting; NULL for any other text.
+
+    Names repeated inside a nested object make the whole text unreadable.
+    """
+    tag = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"":'), tag.cast("string"), F.lit("}]")), "array<map<string,variant>>", STRICT_JSON)
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, 1)[""], "$", "bigint") == tag)
+    return F.when(whole & _repeats(F.get(both, 0)), _last_values(F.get(both, 0)))
+
+
+def _repeated_names_in_array(text: Column) -> Column:
+    """Like ``repeated_names`` for an array of objects of which some repeat names."""
+    tag = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"":'), tag.cast("string"), F.lit("}]]")), "array<array<map<string,variant>>>", STRICT_JSON)
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(F.get(both, 1), 0)[""], "$", "bigint") == tag)
+    return F.when(whole & F.exists(F.get(both, 0), _repeats), F.to_variant_object(F.transform(F.get(both, 0), _last_values)))
+
+
 def exactly_one_json(text: Column) -> Column:
     """The text's single JSON value as VARIANT, or NULL when the text is not exactly one value."""
     tag = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]")))
     whole = F.try_variant_get(wrapped, "$[1]", "bigint") == tag
-    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant")).when(wrapped.isNull(), F.coalesce(repeated_names(text), _repeated_names_in_array(text)))
 
 
 def json_object(text: Column) -> Column:
@@ -55,7 +91,8 @@ def with_json_object(df: DataFrame, text: str, out: str, when: Column | None = N
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), F.col("__json_tag").cast("string"), F.lit("]")))
     d = d.withColumn("__json_wrapped", F.when(F.col("__json_tag").isNotNull(), wrapped))
     whole = F.try_variant_get(F.col("__json_wrapped"), "$[1]", "bigint") == F.col("__json_tag")
-    d = d.withColumn(out, F.when(whole, F.variant_get(F.col("__json_wrapped"), "$[0]", "variant")))
+    refused = F.col("__json_tag").isNotNull() & F.col("__json_wrapped").isNull()
+    d = d.withColumn(out, F.when(whole, F.variant_get(F.col("__json_wrapped"), "$[0]", "variant")).when(refused, repeated_names(F.col(text))))
     return d.drop("__json_tag", "__json_wrapped")
 
 
@@ -83,7 +120,7 @@ def field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
-def _is_number_kind(k: Column) -> Column:
+def is_number_kind(k: Column) -> Column:
     return k.isin(*NUMBER_KINDS) | k.startswith("DECIMAL")
 
 
@@ -107,7 +144,7 @@ def number_field(doc: Column, path: str, sql_type: str = "double") -> Column:
         from_text = F.when(F.abs(number) < F.lit(float("inf")), number)
     else:
         from_text = text.try_cast("decimal(38,9)").try_cast(sql_type)
-    return F.when(_is_number_kind(k), F.try_variant_get(value, "$", sql_type)).when(k == "STRING", from_text)
+    return F.when(is_number_kind(k), F.try_variant_get(value, "$", sql_type)).when(k == "STRING", from_text)
 
 
 def is_object(value: Column) -> Column:
@@ -124,7 +161,7 @@ def strict_integer_field(doc: Column, path: str) -> Column:
 def strict_number_field(doc: Column, path: str) -> Column:
     """A field that must be a JSON number (integer or not); read as double; anything else is NULL."""
     value = field(doc, path)
-    return F.when(_is_number_kind(kind(value)), F.try_variant_get(value, "$", "double"))
+    return F.when(is_number_kind(kind(value)), F.try_variant_get(value, "$", "double"))
 
 
 def json_text(value: Column) -> Column:

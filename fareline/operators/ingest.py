@@ -36,6 +36,30 @@ def explode_payloads(posts: DataFrame) -> DataFrame:
     return d.select("post_id", "remote_addr", F.posexplode("elements").alias("position", "element"))
 
 
+def _numbers_as_written(body: Column, field: str) -> Column:
+    """For each message of a body, the number in ``field`` as it is written there, such as ``1.0`` or ``1e2``.
+
+    A parsed number has lost its form, so the body is parsed with these numbers in quotes.  NULL for
+    bodies that hold none.
+    """
+    number = rf'("\Q{field}\E"[ \t\n\r]*:[ \t\n\r]*)(-?[0-9][0-9.eE+-]*)'
+    quoted = F.when(body.rlike(number), F.try_parse_json(F.regexp_replace(body, number, '$1"$2"')))
+    messages = F.coalesce(F.try_variant_get(quoted, "$", "array<variant>"), F.array(quoted))
+    return F.transform(messages, lambda m: F.try_variant_get(m, f"$.{field}", "string"))
+
+
+def explode_keyed_payloads(posts: DataFrame, field: str) -> DataFrame:
+    """Like ``explode_payloads``, with ``routing_key``: the JSON text of the message's routing field.
+
+    Strings keep their quotes, numbers their form; a missing field gives ``null``.
+    """
+    d = with_body_elements(posts).where(F.col("accepted")).withColumn("__numbers", _numbers_as_written(F.col("body"), field))
+    e = d.select("post_id", "remote_addr", "__numbers", F.posexplode("elements").alias("position", "element"))
+    value = J.field(F.col("element"), f"$.{field}")
+    written = F.when(J.is_number_kind(J.kind(value)), F.get("__numbers", F.col("position")))
+    return e.withColumn("routing_key", F.coalesce(written, J.json_text(value))).drop("__numbers")
+
+
 def payload_rejects(posts: DataFrame) -> DataFrame:
     """Posts whose body is rejected, all columns unchanged."""
     cols = posts.columns
@@ -49,17 +73,11 @@ def stamp_sender(element: Column, sender: Column) -> Column:
     return F.map_concat(kept, F.create_map(F.lit("remote_addr"), sender.cast("variant")))
 
 
-def routing_key(message: Column, field: str) -> Column:
-    """The JSON text of the message's routing field (strings keep quotes); a missing field gives ``null``."""
-    return J.json_text(F.try_variant_get(message, f"$.{field}", "variant"))
-
-
 def ingest(posts: DataFrame, routing_field: str = DEFAULT_ROUTING_FIELD) -> DataFrame:
     """``post_id, position, routing_key, message`` for every message of every accepted post."""
-    e = explode_payloads(posts)
-    stamped = e.withColumn("__m", stamp_sender(F.col("element"), F.col("remote_addr")))
-    message_json = F.to_json(F.col("__m"))
-    key = J.json_text(F.col("__m")[routing_field])
-    return stamped.select(
-        "post_id", F.col("position").cast("int").alias("position"), key.alias("routing_key"), message_json.alias("message")
-    )
+    if routing_field == "remote_addr":  # the stamped address, not what the message said
+        e = explode_payloads(posts).withColumn("routing_key", J.json_text(F.col("remote_addr").cast("variant")))
+    else:
+        e = explode_keyed_payloads(posts, routing_field)
+    message = F.to_json(stamp_sender(F.col("element"), F.col("remote_addr")))
+    return e.select("post_id", F.col("position").cast("int").alias("position"), "routing_key", message.alias("message"))

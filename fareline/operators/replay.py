@@ -128,9 +128,8 @@ def wire_events(replayed: DataFrame) -> DataFrame:
     ts = J.strict_integer_field(doc, "$.timestamp")
     lat = J.strict_number_field(doc, "$.lat")
     lon = J.strict_number_field(doc, "$.lon")
-    has_lat = J.field(doc, "$.lat").isNotNull()
-    has_lon = J.field(doc, "$.lon").isNotNull()
-    location = F.when(has_lat | has_lon, F.struct(lat.alias("lat"), lon.alias("lon")))
+    given = lambda name: J.field(doc, f"$.{name}").isNotNull() & ~F.is_variant_null(J.field(doc, f"$.{name}"))
+    location = F.when(given("lat") | given("lon"), F.struct(lat.alias("lat"), lon.alias("lon")))
     copied = []
     for f in RECORDED_SCHEMA.fields:
         if f.name in (*WIRE_DROPPED, "timestamp"):

@@ -28,8 +28,8 @@ def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def routing_key_by_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing keys when the gateway keys messages on ``trip_id``."""
-    e = I.explode_payloads(_posts(spark, tables_dir))
-    return e.select("post_id", F.col("position").cast("int").alias("position"), I.routing_key(F.col("element"), "trip_id").alias("routing_key"))
+    e = I.explode_keyed_payloads(_posts(spark, tables_dir), "trip_id")
+    return e.select("post_id", F.col("position").cast("int").alias("position"), "routing_key")
 
 
 POST_BLOCK = 4096

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.geohash import with_geohash
 from fareline.functions.jsonfields import text_field
 from fareline.functions.timeconv import window_end
-from fareline.operators import dashboards, fleet
+from fareline.operators import dashboards, fleet, sharing
 from fareline.operators.deltas import trip_deltas as _trip_deltas
 from fareline.operators.windows import STATS_WINDOW_MS, hourly_average, micros_to_amount, window_sums, windowed_speed, windowed_tip_percent
 from fareline.sources import event_log as L
@@ -164,3 +164,8 @@ def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, typical duration and typical price between each pair of areas."""
     return fleet.flows(trips_from_log(spark, tables_dir))
+
+
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each trip, how many others could have shared the ride, and the one that fits best."""
+    return sharing.ride_partners(fleet.located_trips(trips_from_log(spark, tables_dir)))

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.plans import log_jobs, replay_jobs
 from fareline.session import new_work_dir
 from fareline.sources.tables import table_path
 from fareline.streaming import raw_archive as RA
 from fareline.streaming import statistics as ST
+from fareline.streaming.repair import repair_statistics
+from fareline.streaming.replayed import replayed_statistics
 
 
 def run_tip_statistics(spark: SparkSession, log_path: str, work_dir: str) -> None:
@@ -47,3 +50,14 @@ def stream_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = RA.start_raw_archive(spark, table_path(tables_dir, "event_log"), f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return RA.read_raw_table(spark, f"{work}/table")
+
+
+def repair_tip_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that the statistics stream left missing or wrong, compared with the whole log and put right in the table."""
+    published = _drained_statistics(spark, tables_dir)
+    return repair_statistics(spark, log_jobs.tip_percent(spark, tables_dir), published)
+
+
+def replay_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recording replayed into a log of its own, and the tip statistics that the stream makes of it."""
+    return replayed_statistics(spark, replay_jobs.replay_into_event_log(spark, tables_dir))

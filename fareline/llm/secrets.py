@@ -1,8 +1,9 @@
-"""Find credentials, and tell live ones from examples by how many owners hold the same value.
+"""Find credentials, and tell live ones from examples by how many owners and repositories hold the same value.
 
 Patterns propose candidates in every text.  Each candidate's value is counted over the whole corpus: a
-value found with many owners is a copied example, one that stays with a few looks live.  Strings that
-only look random are reported when they are that specific.
+value found with many owners, or in many repositories of one, is a copied example; one that stays with a
+few looks live.  Copies of a text are one find, however many there are.  Strings that only look random
+are reported when they are that specific.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from fareline.llm.tables import row_id, stored
 
 BASE = ("assign", "access", "hex")
 FEW_OWNERS = 2
+FEW_REPOSITORIES = 20
 MASK = "[secret]"
 
 PATTERNS = {
@@ -41,7 +43,8 @@ LONG_ENOUGH = {
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Per document: doc_id and spans, an array of kind, start, end, value and live, in order of start.
 
-    A value is live if at most FEW_OWNERS owners hold it; a null owner counts as one owner.  Spans of
+    A value is live if at most FEW_OWNERS owners hold it, in at most FEW_REPOSITORIES repositories.  Equal texts
+    count once, for the smallest owner and repository; a null owner counts as one owner.  Spans of
     the kind opaque are kept only if live.  Positions are code points, the end is exclusive.  Null and
     empty texts have no spans; rows that repeat an id are searched apart.  Other columns are not read.
     """
@@ -49,12 +52,14 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     for kind, pattern in PATTERNS.items():
         found = found.withColumn(kind, F.filter(matches(F.col("text"), pattern), LONG_ENOUGH[kind]))
     spans = F.transform(in_order({k: F.col(k) for k in PATTERNS}), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _value(s["kind"], s["value"]).alias("value")))
-    found = stored(found.select("doc_id", "owner", "repository", spans.alias("spans")), "secret-candidates")
+    found = stored(found.select("doc_id", "owner", "repository", F.sha2("text", 256).alias("content"), spans.alias("spans")), "secret-candidates")
 
-    held = found.select("doc_id", "owner", "repository", F.explode("spans.value").alias("value")).withColumn("digest", F.sha2("value", 256))
-    by_owner = held.groupBy("digest", "owner", "repository").agg(F.lit(1)).groupBy("digest", "owner").count()
+    held = found.select("doc_id", "owner", "repository", "content", F.explode("spans.value").alias("value")).withColumn("digest", F.sha2("value", 256))
+    place = F.min(F.struct("owner", "repository")).alias("place")
+    by_text = held.groupBy("digest", "content").agg(place).select("digest", "place.*")
+    by_owner = by_text.groupBy("digest", "owner", "repository").agg(F.lit(1)).groupBy("digest", "owner").count()
     spread = by_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
-    specific = held.join(spread.where(F.col("owners") <= FEW_OWNERS), "digest").groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set("value").alias("specific"))
+    specific = held.join(spread.where((F.col("owners") <= FEW_OWNERS) & (F.col("repositories") <= FEW_REPOSITORIES)), "digest").groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set("value").alias("specific"))
     live = lambda s: F.coalesce(F.array_contains("specific", s["value"]), F.lit(False))
     judged = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), live(s).alias("live")))
     known = found.join(specific, F.col("doc_id").eqNullSafe(F.col("in_doc")), "left").select("doc_id", judged.alias("spans"))

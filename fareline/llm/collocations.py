@@ -101,7 +101,7 @@ def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:
-    found = pa.concat_tables(tables).group_by(["lang", *WORDS]).aggregate([("count", "sum")])
+    found = pa.concat_tables(tables).group_by(["lang", *WORDS], use_threads=False).aggregate([("count", "sum")])
     return found.rename_columns({"count_sum": "count"}).select(["lang", *WORDS, "count"])
 
 
@@ -121,7 +121,7 @@ def longest_windows(texts: DataFrame, least: int) -> DataFrame:
             columns.append(np.where(alive, _ahead(part.ids + 1, size - 1), 0))
             for last in range(2, min(size + 1, CHECKED) + 1):
                 alive = alive & _ahead(frequent[last - 1], size + 1 - last)
-        counted = pa.table(columns, names=["lang", *WORDS]).group_by(["lang", *WORDS]).aggregate([([], "count_all")])
+        counted = pa.table(columns, names=["lang", *WORDS]).group_by(["lang", *WORDS], use_threads=False).aggregate([([], "count_all")])
         distinct = pa.concat_arrays([pa.array([""], pa.large_string()), part.distinct])
         named = [part.langs.take(counted["lang"].combine_chunks()), *(distinct.take(counted[w].combine_chunks()) for w in WORDS)]
         return pa.table([*(a.cast(pa.string()) for a in named), counted["count_all"]], names=["lang", *WORDS, "count"])

@@ -1,21 +1,25 @@
 """Find phrases whose words stand together more often than chance, per language.
 
-Every word of a text starts one window of its five words, padded where its piece of text ends.  Only
-these longest windows are counted.  ROLLUP then sums them by ever shorter prefixes, which counts
-every phrase of one to five words exactly: each occurrence of a phrase is the prefix of one window.
-
-A phrase counts only if it occurs often enough, and so must all pairs and triples of neighbouring words
-in it.  Windows are therefore cut before the first of these that is too rare, which leaves most windows
-short and equal to others.  Which are frequent is told by a bitmap of fixed size.  It never misses a frequent
-one; with very many of them it lets rare ones through, which costs time and changes no count.
+Sequences of one to five words are counted by hash: first all words and pairs, then the triples whose pairs
+all occur often enough, then the longer sequences whose triples do.  A hash has 96 bits, so that different
+sequences do not share a count.
+
+Every count comes with a mark of one text that holds the sequence.  The words of a frequent sequence are then
+read from that text alone: otherwise every task would hand in every frequent phrase, and the rows would grow
+with the tasks times the phrases.
+
+Which pairs and triples are frequent, and which texts name a phrase, is told by bitmaps of fixed size.  They
+never miss one; with very many phrases they let others through, which costs time and changes no count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +27,16 @@ from fareline.llm.tables import stored
 from fareline.llm.words import mix, slices, split_words, text_bytes
 
 LONGEST = 5
-CHECKED = 3  # windows are cut before a sequence of so many words that is too rare
+LEVELS = ((1, 2), (3, 3), (4, LONGEST))  # sequences of so many words are counted together
 LEAST = 100
 SHARE = 100  # per cent of a phrase's occurrences that a longer phrase must hold to replace it
 TOP = 2000
 SALTS = 64
 BITMAP_BITS = 1 << 26
-MERGED_ROWS = 100_000
-MOST_ROWS = 1_000_000
 
-WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
+COUNTED = "hash long, check int, count long, mark int"
+NAMED = "lang string, phrase string, words int, hash long, check int, total long"
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BREAK = np.zeros(256, dtype=bool)
@@ -62,19 +66,23 @@ class Slice:
         self.joined = np.append(piece[1:] == piece[:-1], False)[: len(starts)]
         langs = langs.cast(pa.large_string()).dictionary_encode()
         self.langs = langs.dictionary
-        self.lang = langs.indices.to_numpy()[np.searchsorted(bounds, starts, side="right") - 1]
-
-    def sequences(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For one to CHECKED words: a 40-bit hash of those that start at each word, and whether a piece holds them."""
-        langs = np.array([int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs.to_pylist()], dtype=np.uint64)
-        words = mix(split_words(self.distinct).hashes[self.ids] + langs[self.lang])
-        run, whole = words, np.ones(len(words), dtype=bool)
-        found = [(run >> np.uint64(24), whole)]
-        for size in range(1, CHECKED):
-            run = mix(run * np.uint64(3) + _ahead(words, size))
-            whole = whole & _ahead(self.joined, size - 1)
-            found.append((run >> np.uint64(24), whole))
-        return found
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        self.lang = langs.indices.to_numpy()[text]
+        seeds = np.array([int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs.to_pylist()], dtype=np.uint64)
+        self.hashes = mix(split_words(self.distinct).hashes[self.ids] + seeds[self.lang])
+        sums = np.append(np.uint64(0), np.cumsum(self.hashes, dtype=np.uint64))[np.searchsorted(starts, bounds)]
+        self.marks = (mix(np.diff(sums)) >> np.uint64(48))[text]  # equal texts of a language share a mark
+
+    def sequences(self, longest: int):
+        """For one to `longest` words: two hashes of those that start at each word, and whether a piece holds them."""
+        run = check = self.hashes
+        whole = np.ones(len(run), dtype=bool)
+        yield run, check, whole
+        for size in range(2, longest + 1):
+            last = _ahead(self.hashes, size - 1)
+            run, check = mix(run * np.uint64(3) + last), mix(check * np.uint64(5) + last)
+            whole = whole & _ahead(self.joined, size - 2)
+            yield run, check, whole
 
 
 def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
@@ -82,66 +90,89 @@ def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
     return np.append(values[steps:], np.zeros(min(steps, len(values)), values.dtype))
 
 
-def _slot_counts(batches):
+def _parts(batches):
     for batch in slices(batches):
-        part = Slice(batch.column("lang"), batch.column("text"))
-        slot, count = np.unique(np.concatenate([slot[whole] for slot, whole in part.sequences()]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(count)], ["slot", "count"])
+        yield Slice(batch.column("lang"), batch.column("text"))
+        pa.default_memory_pool().release_unused()  # a task's memory comes on top of the executor's heap
+
+
+def _counts(run: np.ndarray, check: np.ndarray, marks: np.ndarray) -> list[pa.RecordBatch]:
+    """How often each sequence occurs, and the smallest mark of a text that holds it."""
+    columns = [run.view(np.int64), _upper(check), marks.astype(np.int32)]
+    counted = pa.table(columns, names=["hash", "check", "mark"]).group_by(["hash", "check"], use_threads=False).aggregate([([], "count_all"), ("mark", "min")])
+    return counted.select(["hash", "check", "count_all", "mark_min"]).rename_columns(["hash", "check", "count", "mark"]).to_batches()
+
+
+def _upper(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the hashed words and pairs that may occur `least` times or more."""
-    frequent = texts.mapInArrow(_slot_counts, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    place = F.col("slot") % BITMAP_BITS
-    blocks = frequent.groupBy((place / 64).cast("int").alias("block")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(slot % 64 AS int))")).alias("bits"))
+def bitmap(slots: DataFrame) -> np.ndarray:
+    """BITMAP_BITS bits, of which those of the column `slot` are set."""
+    place = F.pmod("slot", F.lit(BITMAP_BITS))
+    blocks = slots.groupBy((place / 64).cast("int").alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(slot, 64) AS int))")).alias("bits"))
     rows = blocks.toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, dtype=np.uint64)
-    bitmap[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    found = np.zeros(BITMAP_BITS // 64, dtype=np.uint64)
+    found[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return found
 
 
-def _summed(tables: list[pa.Table]) -> pa.Table:
-    found = pa.concat_tables(tables).group_by(["lang", *WORDS], use_threads=False).aggregate([("count", "sum")])
-    return found.rename_columns({"count_sum": "count"}).select(["lang", *WORDS, "count"])
+def _is_set(found: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (found[(slot % np.uint64(BITMAP_BITS)) >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def longest_windows(texts: DataFrame, least: int) -> DataFrame:
-    """lang, w1 to w5, count: one window for each word of each text, cut before a pair that is too rare.
+def frequent_sequences(texts: DataFrame, least: int) -> DataFrame:
+    """hash, check, count, mark: sequences of one to LONGEST words that occur `least` times or more."""
+    levels = []
+    for first, longest in LEVELS:
+        held = texts.sparkSession.sparkContext.broadcast(bitmap(levels[-1].select(F.col("hash").alias("slot")))) if levels else None
 
-    Words that are too rare themselves start an all-empty window, so the counts sum to all words.
+        def counts(batches, first=first, longest=longest, held=held):
+            for part in _parts(batches):
+                for size, (run, check, chosen) in enumerate(part.sequences(longest), 1):
+                    if size == first - 1:
+                        often = alive = chosen & _is_set(held.value, run)
+                    if size < first:
+                        continue
+                    if held is not None:
+                        chosen = alive = alive & _ahead(often, size - first + 1)
+                    yield from _counts(run[chosen], check[chosen], part.marks[chosen])
+
+        counted = texts.mapInArrow(counts, COUNTED).groupBy("hash", "check")
+        frequent = counted.agg(F.sum("count").alias("count"), F.min("mark").alias("mark")).where(F.col("count") >= least)
+        levels.append(stored(frequent, f"sequences_of_{longest}"))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def named_phrases(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """lang, phrase, words, hash, check: the words of each frequent sequence, from few of the texts that hold it.
+
+    Rows with words = 0 have in `total` how many words of the language some texts hold.
     """
-    held = texts.sparkSession.sparkContext.broadcast(frequent_slots(texts, least))
-
-    def slice_windows(part: Slice) -> pa.Table:
-        bitmap = held.value
-        often = lambda slot: (bitmap[(slot % np.uint64(BITMAP_BITS)) >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-        frequent = [whole & often(slot) for slot, whole in part.sequences()]
-        alive, columns = frequent[0], [part.lang]
-        for size in range(1, LONGEST + 1):
-            columns.append(np.where(alive, _ahead(part.ids + 1, size - 1), 0))
-            for last in range(2, min(size + 1, CHECKED) + 1):
-                alive = alive & _ahead(frequent[last - 1], size + 1 - last)
-        counted = pa.table(columns, names=["lang", *WORDS]).group_by(["lang", *WORDS], use_threads=False).aggregate([([], "count_all")])
-        distinct = pa.concat_arrays([pa.array([""], pa.large_string()), part.distinct])
-        named = [part.langs.take(counted["lang"].combine_chunks()), *(distinct.take(counted[w].combine_chunks()) for w in WORDS)]
-        return pa.table([*(a.cast(pa.string()) for a in named), counted["count_all"]], names=["lang", *WORDS, "count"])
-
-    def windows(batches):
-        waiting, rows, settled = [], 0, 0
-        for batch in slices(batches):
-            waiting.append(slice_windows(Slice(batch.column("lang"), batch.column("text"))))
-            rows += len(waiting[-1])
-            if rows > 2 * settled + MERGED_ROWS:  # equal windows of a task are combined here
-                waiting = [_summed(waiting)]
-                rows = settled = len(waiting[0])
-                if settled > MOST_ROWS:
-                    yield from waiting[0].to_batches(10_000)
-                    waiting, rows, settled = [], 0, 0
-        if waiting:
-            yield from _summed(waiting).to_batches(10_000)
-
-    schema = ", ".join(f"{c} string" for c in ["lang", *WORDS])
-    return texts.mapInArrow(windows, f"{schema}, count long")
+    # Two bits for each sequence and its text: by chance both are set for very few others.
+    slots = F.explode(F.array(*(F.col(c).cast("long").bitwiseXOR(F.col("mark") * F.lit(1025)) for c in ("hash", "check"))))
+    held = texts.sparkSession.sparkContext.broadcast(bitmap(frequent.select(slots.alias("slot"))))
+
+    def names(batches):
+        for part in _parts(batches):
+            totals = np.bincount(part.lang, minlength=len(part.langs))
+            none = lambda kind: pa.nulls(len(totals), kind)
+            yield _named(part.langs, pa.array([""] * len(totals)), 0, none(pa.int64()), none(pa.int32()), pa.array(totals))
+            salt = part.marks * np.uint64(1025)
+            for size, (run, check, whole) in enumerate(part.sequences(LONGEST), 1):
+                check = _upper(check)
+                at = np.flatnonzero(whole & _is_set(held.value, run ^ salt))
+                at = at[_is_set(held.value, check[at].astype(np.int64).view(np.uint64) ^ salt[at])]
+                at = at[np.unique(run[at], return_index=True)[1]]
+                phrase = pc.binary_join_element_wise(*(part.distinct.take(pa.array(part.ids[at + i])) for i in range(size)), pa.scalar(" ", pa.large_string()))
+                yield _named(part.langs.take(pa.array(part.lang[at])), phrase, size, pa.array(run[at].view(np.int64)), pa.array(check[at]), pa.nulls(len(at), pa.int64()))
+
+    return texts.mapInArrow(names, NAMED)
+
+
+def _named(langs: pa.Array, phrases: pa.Array, words: int, *rest: pa.Array) -> pa.RecordBatch:
+    columns = [langs.cast(pa.string()), phrases.cast(pa.string()), pa.array(np.full(len(langs), words, dtype=np.int32)), *rest]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "hash", "check", "total"])
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -151,12 +182,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"))
-    counted = longest_windows(texts, least).groupBy("lang", *WORDS).agg(F.sum("count").alias("count"))
-    sums = counted.rollup("lang", *WORDS).agg(F.sum("count").alias("count"), F.grouping_id().alias("summed"))
-    words = F.lit(LONGEST) - F.bit_count("summed")
-    last = F.coalesce(*(F.col(w) for w in reversed(WORDS)), F.lit(" "))
-    kept = sums.where("lang IS NOT NULL").where((words == 0) | ((last != "") & (F.col("count") >= least)))
-    return kept.select("lang", F.concat_ws(" ", *WORDS).alias("phrase"), words.cast("int").alias("words"), "count")
+    frequent = frequent_sequences(texts, least)
+    names = named_phrases(texts, frequent).groupBy("lang", "phrase", "words", "hash", "check").agg(F.sum("total").alias("total"))
+    counted = names.join(frequent.drop("mark"), ["hash", "check"], "left").withColumn("count", F.coalesce("count", "total"))
+    return counted.where("count > 0").select("lang", "phrase", "words", "count")
 
 
 def _part(start: Column | int, length: Column | int) -> Column:

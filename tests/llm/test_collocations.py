@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from fareline.llm.collocations import mine_collocations
+from fareline.llm.collocations import frequent_sequences, mine_collocations, named_phrases
 
 SCHEMA = "doc_id long, text string, lang string, rank int, phrase string"
 
@@ -59,3 +59,14 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_more_tasks_do_not_hand_in_more_rows(spark):
+    """The words of a frequent phrase come from few texts, not from every task that reads it."""
+    rng = random.Random(7)
+    rows = [(" ".join(rng.choices(["new", "york", "city", "hall", "the", "a"], k=40)) + f" {i}", "en") for i in range(400)]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(40).select("lang", "text")
+    frequent = frequent_sequences(texts, 20).localCheckpoint()
+    named = named_phrases(texts, frequent).where("words > 0").localCheckpoint()
+    assert named.select("phrase").distinct().count() == frequent.count() > 200
+    assert named.count() < 2 * frequent.count()
